@@ -117,43 +117,48 @@ def log_normalize(finite_entries: DataFrame) -> DataFrame:
     )
 
 
-def unique_feature_names(features: DataFrame) -> DataFrame:
-    """Make gene names unique per study the way R's make.unique does.
-
-    The j-th repeat of a name takes the j-th smallest suffix k >= 1 for which
-    ``name.k`` is not an original name of the study. The suffixes that can be
-    blocked are the original names that parse as ``<name>.<k>``, so only
-    ``repeats + blocked`` candidates per name are generated.
+def make_unique(df: DataFrame, group_cols: list[str], order_cols: list[str], name_col: str = "name",
+                out_col: str = "unique_name") -> DataFrame:
+    """Make names unique within each group the way R's make.unique does.
+
+    Rows are taken in ``order_cols`` order. The j-th repeat of a name takes the
+    j-th smallest suffix k >= 1 for which ``name.k`` is not an original name of
+    the group. Only original names that parse as ``<name>.<k>`` can block a
+    suffix, so just ``repeats + blocked`` candidates per name are generated;
+    every window is per (group, name) and stays small.
     """
-    lines = feature_lines(features).select("dataset_id", F.col("gene_index").alias("line_no"),
-                                            F.col("gene_name").alias("name"))
-    w = Window.partitionBy("dataset_id", "name").orderBy("line_no")
-    ranked = lines.withColumn("occ", F.row_number().over(w))
+    g = list(group_cols)
+    w = Window.partitionBy(*g, name_col).orderBy(*order_cols)
+    ranked = df.withColumn("_occ", F.row_number().over(w))
+    pattern = r"^(.*)\.([1-9][0-9]*)$"
     blocked = (
-        lines.select("dataset_id",
-                     F.regexp_extract("name", r"^(.*)\.([1-9][0-9]*)$", 1).alias("base"),
-                     F.regexp_extract("name", r"^(.*)\.([1-9][0-9]*)$", 2).alias("k_text"))
-        .where(F.col("k_text") != "")
-        .select("dataset_id", F.col("base").alias("name"), F.col("k_text").try_cast("bigint").alias("k"))
-        .where(F.col("k").isNotNull())
+        df.select(*g, F.regexp_extract(name_col, pattern, 1).alias("_base"),
+                  F.regexp_extract(name_col, pattern, 2).alias("_k_text"))
+        .where(F.col("_k_text") != "")
+        .select(*g, F.col("_base").alias(name_col), F.col("_k_text").try_cast("bigint").alias("_k"))
+        .where(F.col("_k").isNotNull())
         .distinct()
     )
-    repeats = ranked.where(F.col("occ") > 1).groupBy("dataset_id", "name").agg(F.count("*").alias("n_rep"))
-    n_blocked = blocked.groupBy("dataset_id", "name").agg(F.count("*").alias("n_blocked"))
+    repeats = ranked.where(F.col("_occ") > 1).groupBy(*g, name_col).agg(F.count("*").alias("_n_rep"))
+    n_blocked = blocked.groupBy(*g, name_col).agg(F.count("*").alias("_n_blocked"))
+    upper = (F.col("_n_rep") + F.coalesce("_n_blocked", F.lit(0))).cast("bigint")
     candidates = (
-        repeats.join(n_blocked, ["dataset_id", "name"], "left")
-        .select("dataset_id", "name",
-                F.explode(F.sequence(F.lit(1).cast("bigint"),
-                                     (F.col("n_rep") + F.coalesce("n_blocked", F.lit(0))).cast("bigint"))).alias("k"))
-        .join(blocked, ["dataset_id", "name", "k"], "left_anti")
-        .withColumn("occ", F.row_number().over(Window.partitionBy("dataset_id", "name").orderBy("k")) + 1)
-    )
-    out = ranked.join(candidates, ["dataset_id", "name", "occ"], "left")
-    return out.select(
-        "dataset_id", "line_no", "name",
-        F.when(F.col("occ") == 1, F.col("name"))
-        .otherwise(F.concat(F.col("name"), F.lit("."), F.col("k").cast("string"))).alias("unique_name"),
+        repeats.join(n_blocked, [*g, name_col], "left")
+        .select(*g, name_col, F.explode(F.sequence(F.lit(1).cast("bigint"), upper)).alias("_k"))
+        .join(blocked, [*g, name_col, "_k"], "left_anti")
+        .withColumn("_occ", F.row_number().over(Window.partitionBy(*g, name_col).orderBy("_k")) + 1)
     )
+    out = ranked.join(candidates, [*g, name_col, "_occ"], "left")
+    unique = F.when(F.col("_occ") == 1, F.col(name_col)).otherwise(
+        F.concat(F.col(name_col), F.lit("."), F.col("_k").cast("string")))
+    return out.withColumn(out_col, unique).drop("_occ", "_k")
+
+
+def unique_feature_names(features: DataFrame) -> DataFrame:
+    """Per-study unique gene names in line order: repeats become name.1, name.2, ... (R's make.unique)."""
+    lines = feature_lines(features).select("dataset_id", F.col("gene_index").alias("line_no"),
+                                            F.col("gene_name").alias("name"))
+    return make_unique(lines, ["dataset_id"], ["line_no"]).select("dataset_id", "line_no", "name", "unique_name")
 
 
 def select_feature_type(features: DataFrame) -> DataFrame:
