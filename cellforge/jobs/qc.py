@@ -249,3 +249,13 @@ SELECT dataset_id, sample_id, count(*) AS n_cells, sum(total_counts)::BIGINT AS
        count(*) FILTER (WHERE is_primary) AS n_primary
 FROM ({QC_CELLS_SQL}) q GROUP BY ALL
 """
+
+
+def variable_genes(spark: SparkSession, base_dir: str, **thresholds) -> DataFrame:
+    """Highly variable genes of each QC'd study by Fano factor of size-scaled counts."""
+    from cellforge.operators import doublets as D
+
+    chain = _chain(spark, base_dir, **thresholds)
+    scaled = D.scaled_entries(chain.kept_entries, chain.cells)
+    genes = chain.kept_by_gene_filter.select("dataset_id", F.col("line_no").alias("gene_index"), "ensembl_id")
+    return D.variable_genes(scaled, genes).drop("gene_index")

@@ -205,7 +205,8 @@ def register_terms(terms: DataFrame, ontology_map: DataFrame) -> DataFrame:
 def register_genes(genes: DataFrame, species: DataFrame, symbol_hits: DataFrame) -> DataFrame:
     """Used (species, id) pairs that the gene registry lacks."""
     registry = symbol_hits.where(F.col("ensembl_id").isNotNull()).select("species", "ensembl_id").distinct()
-    used = genes.join(species.select("dataset_id", "species"), "dataset_id").select("species", "ensembl_id").distinct()
+    used = genes.select("dataset_id", "ensembl_id").join(species.select("dataset_id", "species"), "dataset_id").select(
+        "species", "ensembl_id").distinct()
     return used.join(registry, ["species", "ensembl_id"], "left_anti")
 
 

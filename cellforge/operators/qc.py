@@ -362,6 +362,17 @@ class QcChain:
         )
 
 
+    @cached_property
+    def kept_entries(self) -> DataFrame:
+        """Rounded counts of the surviving cells on the kept genes (the QC'd matrix)."""
+        genes = self.kept_by_gene_filter.select("dataset_id", F.col("line_no").alias("gene_index"))
+        return (
+            self.mapped_entries.join(genes, ["dataset_id", "gene_index"], "left_semi")
+            .join(self.kept_by_mito_filter.select(*CELL_KEY), CELL_KEY, "left_semi")
+            .select(*CELL_KEY, "gene_index", "ensembl_id", "count")
+        )
+
+
 # ----------------------------------------------------------------------------------
 # Study-level reports
 
