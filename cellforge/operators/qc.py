@@ -135,7 +135,7 @@ class QcChain:
 
     @cached_property
     def layer_choice(self) -> DataFrame:
-        return pick_count_layer(self.t.entries)
+        return self._stage(pick_count_layer(self.t.entries))
 
     @cached_property
     def entries(self) -> DataFrame:
@@ -144,7 +144,7 @@ class QcChain:
 
     @cached_property
     def nonfinite_cells(self) -> DataFrame:
-        return self.entries.where(~is_finite("value")).select(*CELL_KEY).distinct()
+        return self._stage(self.entries.where(~is_finite("value")).select(*CELL_KEY).distinct())
 
     @cached_property
     def finite_entries(self) -> DataFrame:
@@ -159,9 +159,9 @@ class QcChain:
             self.t.barcodes.dropDuplicates(["dataset_id", "sample_id", "line_no"])
             .select("dataset_id", "sample_id", F.col("line_no").alias("cell_index"), "barcode")
         )
-        return lines.join(samples, ["dataset_id", "sample_id"], "left_semi").join(
+        return self._stage(lines.join(samples, ["dataset_id", "sample_id"], "left_semi").join(
             self.nonfinite_cells, CELL_KEY, "left_anti"
-        )
+        ))
 
     @cached_property
     def genes_before(self) -> DataFrame:
@@ -188,7 +188,7 @@ class QcChain:
     @cached_property
     def species(self) -> DataFrame:
         """Species guess from the genes that survive the clean-up."""
-        return G.species_by_markers(self.genes_nonempty.withColumnRenamed("gene_index", "line_no"))
+        return self._stage(G.species_by_markers(self.genes_nonempty.withColumnRenamed("gene_index", "line_no")))
 
     @cached_property
     def mapped_genes(self) -> DataFrame:
@@ -198,7 +198,7 @@ class QcChain:
     @cached_property
     def deduped_genes(self) -> DataFrame:
         """(dataset_id, line_no, name, ensembl_id): one line per id."""
-        return G.dedupe_genes(self.mapped_genes)
+        return self._stage(G.dedupe_genes(self.mapped_genes))
 
     @cached_property
     def first_cell_pass(self) -> DataFrame:
