@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cellforge.session import ensure_checkpoint_dir
@@ -37,7 +38,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if exists(spark, path) else None
+    """The stored table at ``path``, or None when nothing (or only an empty table) was stored there."""
+    if not exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
 
 def fresh_work_dir(spark: SparkSession, label: str) -> str:
