@@ -207,3 +207,18 @@ SELECT DISTINCT entry_id FROM f
 WHERE (po OR NOT (SELECT bool_or(po) FROM f)) AND (pb OR NOT (SELECT bool_or(pb) FROM f))
   AND (ps OR NOT (SELECT bool_or(ps) FROM f))
 """
+
+
+def attach_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Atlas clusters labelled with cell type, sample, tissue and species; no-SRS samples kept whole."""
+    return C.attach_clusters(_entries(spark, base_dir))
+
+
+def filter_cell_types(spark: SparkSession, base_dir: str, cell_types=("All",)) -> DataFrame:
+    """Atlas clusters of wanted cell types, 'Unknown' and 'None' turned into null."""
+    return C.filter_cell_types(C.attach_clusters(_entries(spark, base_dir)), list(cell_types))
+
+
+def flatten_file_tree(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per project file with its dotted path and attributes."""
+    return C.flatten_file_tree(_entries(spark, base_dir))

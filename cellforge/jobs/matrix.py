@@ -171,3 +171,15 @@ SELECT dataset_id, sample_id, cell_index, list(gene_index ORDER BY gene_index) A
        list(value ORDER BY gene_index) AS "values"
 FROM e GROUP BY ALL
 """
+
+
+def export_layout(spark: SparkSession, base_dir: str, convention: str = "anndata", layer: str = "X") -> DataFrame:
+    """Each study's matrix in an object convention: packed major-axis rows and minor-axis names."""
+    t = RawTables(spark, base_dir)
+    return M.export_layout(t.entries, t.barcodes, t.features, convention, layer)
+
+
+def import_layout(spark: SparkSession, base_dir: str, convention: str = "loom") -> DataFrame:
+    """Long entries rebuilt from a study's tables in an object convention (exported from the raw tables)."""
+    t = RawTables(spark, base_dir)
+    return M.import_layout(M.export_layout(t.entries, t.barcodes, t.features, convention), convention)

@@ -57,3 +57,9 @@ SELECT a.series_id, a.platform_id, a.n_samples,
        array_to_string(list_filter([o, m, l, e, d], lambda x: x <> ''), '. ') AS summary, pm.pubmed_ids, sf.files
 FROM agg a LEFT JOIN pm USING (series_id, platform_id) LEFT JOIN sf USING (series_id, platform_id)
 """
+
+
+def bulk_design(spark: SparkSession, base_dir: str, factor: str | None = None) -> DataFrame:
+    """Design rows (sample, factor, level) binding each manifest series' samples to a design factor."""
+    t = RawTables(spark, base_dir)
+    return S.bulk_design(t.sample_records, t.studies, factor)[0]

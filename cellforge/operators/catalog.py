@@ -462,3 +462,58 @@ def record_files(entries: DataFrame, extensions: list[str] | None = ("rds", "rda
     md5 = F.regexp_replace(F.col("a.checksum"), "^md5:", "")
     return files.select("entry_id", "title", "description", F.col("a.url").alias("url"),
                         F.col("a.name").alias("file_name"), md5.alias("md5"), "license")
+
+
+# -- atlas samples and project file trees -------------------------------------------------
+
+
+def attach_clusters(entries: DataFrame) -> DataFrame:
+    """Atlas cells labelled through their cluster's cell type, with sample, tissue and species.
+
+    Samples with an SRS give one row per cluster (its cell type and cell count);
+    samples without one keep all their cells as one row of type 'None', named
+    '<SRA>_notused'.
+    """
+    rows = portal(entries, "atlas").select(
+        "entry_id", "composition", "cell_count", sra_part().alias("sra"), srs_part().alias("srs_raw"),
+        first_of("body_parts").alias("tissue"), first_of("organisms").alias("species"))
+    no_srs = F.col("srs_raw").isNull() | F.col("srs_raw").rlike(r"^(notused|nSRS=[0-9]+)$")
+    rows = rows.withColumn("srs", F.when(no_srs, F.lit("notused")).otherwise(F.col("srs_raw")))
+    with_srs = rows.where(~no_srs).select(
+        F.col("entry_id").alias("sample_name"), "sra", "srs", "tissue", "species",
+        F.explode("composition").alias("c")).select(
+        "sample_name", "sra", "srs", F.col("c.cluster").alias("cluster"), F.col("c.cell_type").alias("cell_type"),
+        parse_count(F.col("c.cells")).alias("cells"), "tissue", "species")
+    whole = rows.where(no_srs).select(
+        F.concat(F.col("sra"), F.lit("_notused")).alias("sample_name"), "sra", "srs",
+        F.lit(None).cast("string").alias("cluster"), F.lit("None").alias("cell_type"),
+        parse_count("cell_count").alias("cells"), "tissue", "species")
+    return with_srs.unionByName(whole)
+
+
+def filter_cell_types(clusters: DataFrame, cell_types: list[str] | None = ("All",)) -> DataFrame:
+    """Keep samples and clusters of wanted cell types, then turn 'Unknown' and 'None' into null.
+
+    'All' keeps every row. Samples without SRS pass only when 'All' or 'None' is wanted.
+    """
+    wanted = list(cell_types or ["All"])
+    keep_all = "All" in wanted
+    no_srs = F.col("srs") == "notused"
+    if keep_all:
+        cond = F.lit(True)
+    else:
+        cond = F.when(no_srs, F.lit("None" in wanted)).otherwise(F.col("cell_type").isin(wanted))
+    out = clusters.where(cond)
+    return out.withColumn("cell_type", F.when(F.col("cell_type").isin("Unknown", "None"), F.lit(None))
+                          .otherwise(F.col("cell_type")))
+
+
+def flatten_file_tree(entries: DataFrame) -> DataFrame:
+    """One row per file of each project listing: its dotted path, attributes and the tree it came from."""
+    rows = portal(entries, "projects").select("entry_id", "catalog", F.posexplode("assets").alias("pos", "a"))
+    return rows.select(
+        "entry_id", "catalog", F.lit("assets").alias("tree"),
+        F.concat_ws(".", F.coalesce("catalog", F.lit("")), "entry_id", F.lit("assets"),
+                    F.col("pos").cast("string")).alias("path"),
+        F.col("a.filetype").alias("filetype"), F.col("a.name").alias("name"), F.col("a.url").alias("url"),
+        F.col("a.checksum").alias("checksum"))

@@ -259,3 +259,34 @@ def fingerprint(df: DataFrame, key: str = "dataset_id") -> DataFrame:
     agg = df.groupBy(key).agg(F.sum(h1).alias("s1"), F.sum(h2).alias("s2"), F.count("*").alias("n"))
     return agg.select(key, F.sha2(F.concat_ws(":", F.col("s1").cast("string"), F.col("s2").cast("string"),
                                               F.col("n").cast("string")), 256).alias("artifact_id"))
+
+
+def check_column_proposals(proposals: DataFrame, annotations: DataFrame, fallback: DataFrame) -> DataFrame:
+    """Accept a study's proposed target-to-column mapping only if every line is sound; else use the fallback.
+
+    ``proposals`` holds (dataset_id, text) with lines ``target -> column``
+    ('None' for no column). A line without exactly one arrow, an unknown
+    target, a column the study lacks, or a target left out discards the whole
+    proposal of that study in favour of ``fallback`` (the match_columns rows).
+    """
+    lines = proposals.select("dataset_id", F.explode(F.split("text", "\n")).alias("line")).where(
+        F.trim("line") != "")
+    parts = F.split("line", "->")
+    parsed = lines.select(
+        "dataset_id", (F.size(parts) == 2).alias("well_formed"),
+        F.trim(F.try_element_at(parts, F.lit(1))).alias("target"),
+        F.trim(F.try_element_at(parts, F.lit(2))).alias("column"))
+    parsed = parsed.withColumn("column", F.when(F.col("column") == "None", F.lit(None)).otherwise(F.col("column")))
+    known = annotations.select("dataset_id", F.explode(F.map_keys("attrs")).alias("column")).distinct().withColumn(
+        "known", F.lit(True))
+    checked = parsed.join(known, ["dataset_id", "column"], "left")
+    ok_line = (F.col("well_formed") & F.col("target").isin(TARGETS)
+               & (F.col("column").isNull() | F.col("known").isNotNull()))
+    verdict = checked.groupBy("dataset_id").agg(
+        F.bool_and(ok_line).alias("all_ok"), F.count_distinct(F.when(ok_line, F.col("target"))).alias("n_targets"))
+    good = verdict.where(F.col("all_ok") & (F.col("n_targets") == len(TARGETS))).select("dataset_id")
+    accepted = checked.join(good, "dataset_id", "left_semi").groupBy("dataset_id", "target").agg(
+        F.first("column").alias("matched_column")).withColumn("source", F.lit("proposal"))
+    fb = fallback.join(good, "dataset_id", "left_anti").select("dataset_id", "target", "matched_column").withColumn(
+        "source", F.lit("fallback"))
+    return accepted.unionByName(fb)

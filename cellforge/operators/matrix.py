@@ -410,3 +410,64 @@ def write_mtx_triplets(lines: DataFrame, out_dir: str) -> None:
         .option("compression", "gzip")
         .text(out_dir)
     )
+
+
+# Object conventions: which axis a row holds and the key names of the two axes.
+LAYOUTS = {
+    "anndata": {"major": "cell", "cell_key": "obs_names", "gene_key": "var_names"},
+    "seurat": {"major": "gene", "cell_key": "cells", "gene_key": "features"},
+    "sce": {"major": "gene", "cell_key": "colnames", "gene_key": "rownames"},
+    "loom": {"major": "gene", "cell_key": "CellID", "gene_key": "Gene"},
+}
+
+
+def export_layout(entries: DataFrame, barcodes: DataFrame, features: DataFrame, convention: str = "anndata",
+                  layer: str = "X") -> DataFrame:
+    """Tables of one object convention: packed major-axis rows plus the minor axis's names.
+
+    Cell-major (AnnData) rows hold a cell's gene positions and values;
+    gene-major rows (Seurat, SingleCellExperiment, loom) hold a gene's cell
+    positions and values. Positions are 1-based on the minor axis. Rows with
+    part 'axis' name the minor-axis positions. Zeros are not stored.
+    """
+    spec = LAYOUTS[convention]
+    e = distinct_layer(entries, layer).where(F.col("value") != 0)
+    cells = study_cells(entries, barcodes).withColumn(
+        "cell_pos", F.row_number().over(Window.partitionBy("dataset_id").orderBy("sample_id", "cell_index")))
+    genes = unique_feature_names(features).select("dataset_id", F.col("line_no").alias("gene_index"),
+                                                  F.col("unique_name").alias("gene_name"))
+    e = e.join(cells.select(*CELL_KEY, "cell_id", "cell_pos"), CELL_KEY).join(genes, ["dataset_id", "gene_index"])
+    if spec["major"] == "cell":
+        major, minor_pos, minor = "cell_id", "gene_index", genes.select(
+            "dataset_id", F.col("gene_name").alias("key"), F.col("gene_index").alias("position"))
+        major_key, minor_key = spec["cell_key"], spec["gene_key"]
+    else:
+        major, minor_pos, minor = "gene_name", "cell_pos", cells.select(
+            "dataset_id", F.col("cell_id").alias("key"), F.col("cell_pos").alias("position"))
+        major_key, minor_key = spec["gene_key"], spec["cell_key"]
+    packed = e.groupBy("dataset_id", major).agg(
+        F.sort_array(F.collect_list(F.struct(F.col(minor_pos).cast("bigint").alias("i"), "value"))).alias("p"))
+    rows = packed.select(
+        "dataset_id", F.lit("rows").alias("part"), F.lit(major_key).alias("key_name"), F.col(major).alias("key"),
+        F.lit(None).cast("bigint").alias("position"),
+        F.transform("p", lambda x: x["i"]).alias("indices"), F.transform("p", lambda x: x["value"]).alias("values"))
+    axis = minor.select(
+        "dataset_id", F.lit("axis").alias("part"), F.lit(minor_key).alias("key_name"), "key",
+        F.col("position").cast("bigint"), F.lit(None).cast("array<bigint>").alias("indices"),
+        F.lit(None).cast("array<double>").alias("values"))
+    return rows.unionByName(axis).withColumn("convention", F.lit(convention))
+
+
+def import_layout(tables: DataFrame, convention: str = "anndata") -> DataFrame:
+    """Long (dataset_id, cell_id, gene_name, value) entries from the tables of one object convention."""
+    spec = LAYOUTS[convention]
+    rows = tables.where(F.col("part") == "rows").select(
+        "dataset_id", F.col("key").alias("major"),
+        F.explode(F.arrays_zip(F.col("indices").alias("i"), F.col("values").alias("v"))).alias("x"))
+    axis = tables.where(F.col("part") == "axis").select("dataset_id", F.col("key").alias("minor"),
+                                                        F.col("position").alias("i"))
+    out = rows.select("dataset_id", "major", F.col("x.i").alias("i"), F.col("x.v").alias("value")).join(
+        axis, ["dataset_id", "i"])
+    if spec["major"] == "cell":
+        return out.select("dataset_id", F.col("major").alias("cell_id"), F.col("minor").alias("gene_name"), "value")
+    return out.select("dataset_id", F.col("minor").alias("cell_id"), F.col("major").alias("gene_name"), "value")

@@ -93,3 +93,31 @@ def resolve_runs(records: DataFrame, series: list[str] | None = None, gsm: list[
     rejects = missing.select(F.col(key).alias("dataset_id"), F.lit("resolve_runs").alias("stage"),
                              F.lit("no_runs").alias("reason"))
     return out, rejects
+
+
+def bulk_design(records: DataFrame, studies: DataFrame, factor: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Design table of each manifest series: one (sample, factor, level) row per sample record.
+
+    The factor is the given characteristic key, else the study's first key
+    (by position, then name); samples lacking it are rejected. Without any
+    characteristics the factor is 'condition' and the level the sample name.
+    """
+    ids = studies.select(F.trim("source_id").alias("series_id")).distinct()
+    rows = distinct_records(records).join(ids, "series_id", "left_semi")
+    pairs = split_characteristics(rows)
+    if factor is None:
+        first = pairs.groupBy("series_id").agg(F.min(F.struct("pos", "key")).getField("key").alias("factor"))
+    else:
+        first = pairs.select("series_id").distinct().withColumn("factor", F.lit(factor))
+    samples = rows.select("series_id", "gsm_id").distinct().join(first, "series_id", "left")
+    levels = pairs.groupBy("series_id", "gsm_id", "key").agg(F.min(F.struct("pos", "value")).getField("value")
+                                                            .alias("level"))
+    out = samples.join(levels, (samples["series_id"] == levels["series_id"]) & (samples["gsm_id"] == levels["gsm_id"])
+                       & (samples["factor"] == levels["key"]), "left").select(
+        samples["series_id"].alias("dataset_id"), samples["gsm_id"].alias("sample_id"),
+        F.coalesce(samples["factor"], F.lit("condition")).alias("factor"),
+        F.when(samples["factor"].isNull(), samples["gsm_id"]).otherwise(levels["level"]).alias("level"))
+    rejects = out.where(F.col("level").isNull()).select(
+        "dataset_id", F.lit("bulk_design").alias("stage"),
+        F.concat(F.lit("sample without design level: "), F.col("sample_id")).alias("reason"))
+    return out.where(F.col("level").isNotNull()), rejects

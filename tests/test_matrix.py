@@ -102,3 +102,20 @@ def test_marker_gate_ignores_markers_absent_from_sample(spark):
                                 "gene_features": features("D", names)})
     got = sorted(r.cell_id for r in matrix.marker_gate(spark, base).collect())
     assert got == [f"S__{barcodes('D', 'S', 3)[0][3]}"]
+
+
+def test_layout_round_trip(spark, sf0001):
+    from cellforge.sources.tables import RawTables
+    from pyspark.sql import functions as F
+
+    t = RawTables(spark, sf0001)
+    names = M.unique_feature_names(t.features).select("dataset_id", F.col("line_no").alias("gene_index"),
+                                                      F.col("unique_name").alias("gene_name"))
+    cells = M.study_cells(t.entries, t.barcodes).select("dataset_id", "sample_id", "cell_index", "cell_id")
+    want = (M.distinct_layer(t.entries, "X").where(F.col("value") != 0).join(cells, ["dataset_id", "sample_id",
+                                                                                    "cell_index"])
+            .join(names, ["dataset_id", "gene_index"]).select("dataset_id", "cell_id", "gene_name", "value"))
+    want_rows = sorted(map(tuple, want.collect()), key=str)
+    for convention in ["anndata", "loom"]:
+        back = M.import_layout(M.export_layout(t.entries, t.barcodes, t.features, convention), convention)
+        assert sorted(map(tuple, back.collect()), key=str) == want_rows
