@@ -115,7 +115,10 @@ def test_layout_round_trip(spark, sf0001):
     want = (M.distinct_layer(t.entries, "X").where(F.col("value") != 0).join(cells, ["dataset_id", "sample_id",
                                                                                     "cell_index"])
             .join(names, ["dataset_id", "gene_index"]).select("dataset_id", "cell_id", "gene_name", "value"))
-    want_rows = sorted(map(tuple, want.collect()), key=str)
+    def rows(df):
+        return sorted(((a, b, c, "nan" if v != v else v) for a, b, c, v in df.collect()), key=str)
+
+    want_rows = rows(want)
     for convention in ["anndata", "loom"]:
         back = M.import_layout(M.export_layout(t.entries, t.barcodes, t.features, convention), convention)
-        assert sorted(map(tuple, back.collect()), key=str) == want_rows
+        assert rows(back) == want_rows
