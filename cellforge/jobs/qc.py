@@ -259,3 +259,107 @@ def variable_genes(spark: SparkSession, base_dir: str, **thresholds) -> DataFram
     scaled = D.scaled_entries(chain.kept_entries, chain.cells)
     genes = chain.kept_by_gene_filter.select("dataset_id", F.col("line_no").alias("gene_index"), "ensembl_id")
     return D.variable_genes(scaled, genes).drop("gene_index")
+
+
+class DoubletRun:
+    """Simulated-doublet scoring of each QC'd study (before the primary flags), step by step."""
+
+    def __init__(self, chain: Q.QcChain, seed: int = 0):
+        from cellforge.operators import doublets as D
+        from cellforge.session import keep
+
+        self.D, self.chain, self.seed = D, chain, seed
+        self.keep = lambda df: keep(df, chain.materialize)
+        cells = chain.kept_by_mito_filter.select("dataset_id", "sample_id", "cell_index", "barcode", "total_counts")
+        self.cells = cells
+        counts = chain.kept_entries.join(cells.select("dataset_id", "sample_id", "cell_index"),
+                                         ["dataset_id", "sample_id", "cell_index"], "left_semi")
+        self.counts = counts
+        genes = chain.kept_by_gene_filter.select("dataset_id", F.col("line_no").alias("gene_index"), "ensembl_id")
+        self.scaled = D.scaled_entries(counts, cells)
+        self.stats = self.keep(D.variable_genes(self.scaled, genes))
+        self.positions = self.keep(D.variable_gene_positions(self.stats))
+        key = ["sample_id", "cell_index"]
+        packed = D.pack_scaled(self.scaled, self.positions, key)
+        missing = cells.join(packed.select("dataset_id", *key), ["dataset_id", *key], "left_anti")
+        self.obs_packed = self.keep(packed.unionByName(D.empty_packed(missing, key)))
+        n = cells.groupBy("dataset_id").agg(F.count("*").alias("n"))
+        self.components = self.keep(D.pca_components(self.obs_packed, self.positions, n))
+
+    def coords(self) -> DataFrame:
+        """(dataset_id, sample_id, cell_index, coords) of the observed cells."""
+        return self.D.project(self.obs_packed, self.positions, self.components, ["sample_id", "cell_index"])
+
+    def scores(self) -> DataFrame:
+        D = self.D
+        sim = D.scaled_doublets(D.simulate_doublets(self.cells, self.counts, self.seed), self.cells)
+        sim_packed = D.pack_scaled(sim, self.positions, ["doublet"])
+        sim_coords = D.project(sim_packed, self.positions, self.components, ["doublet"])
+        obs = self.coords().select("dataset_id", F.concat_ws(":", "sample_id", F.col("cell_index").cast("string"))
+                                   .alias("point"), F.lit(False).alias("is_sim"), "coords")
+        simp = sim_coords.select("dataset_id", F.concat(F.lit("sim:"), F.col("doublet").cast("string")).alias("point"),
+                                 F.lit(True).alias("is_sim"), "coords")
+        points = self.keep(obs.unionByName(simp))
+        return self.keep(D.neighbour_scores(points, self.seed))
+
+    def calls(self, threshold: float | None = None) -> tuple[DataFrame, DataFrame]:
+        """(cell scores with calls, per-study threshold) ; a given threshold replaces the valley."""
+        scores = self.scores()
+        thr = self.D.valley_threshold(scores)
+        if threshold is not None:
+            thr = thr.withColumn("threshold", F.lit(float(threshold)))
+        obs = scores.where(~F.col("is_sim")).join(F.broadcast(thr), "dataset_id", "left")
+        parts = F.split("point", ":")
+        obs = obs.select("dataset_id", parts[0].alias("sample_id"), parts[1].cast("bigint").alias("cell_index"),
+                         "doublet_score", "threshold",
+                         F.coalesce(F.col("doublet_score") > F.col("threshold"), F.lit(False)).alias(
+                             "predicted_doublet"))
+        return obs, thr
+
+
+def pca_embed(spark: SparkSession, base_dir: str, **thresholds) -> DataFrame:
+    """Each QC'd cell projected on the top 30 principal components of its study's variable genes."""
+    run = DoubletRun(_chain(spark, base_dir, **thresholds))
+    out = run.coords().join(run.cells, ["dataset_id", "sample_id", "cell_index"])
+    return out.select("dataset_id", cell_id().alias("cell_id"), "coords")
+
+
+def doublet_scores(spark: SparkSession, base_dir: str, seed: int = 0, **thresholds) -> DataFrame:
+    """Doublet score and call of each QC'd cell from its neighbours among simulated doublets."""
+    run = DoubletRun(_chain(spark, base_dir, **thresholds), seed)
+    obs, _ = run.calls()
+    out = obs.join(run.cells, ["dataset_id", "sample_id", "cell_index"])
+    return out.select("dataset_id", cell_id().alias("cell_id"), "doublet_score", "predicted_doublet")
+
+
+def call_doublets(spark: SparkSession, base_dir: str, seed: int = 0, threshold: float | None = None,
+                  **thresholds) -> DataFrame:
+    """Per study: the score threshold (valley of the simulated scores), called doublets and their rate."""
+    run = DoubletRun(_chain(spark, base_dir, **thresholds), seed)
+    obs, thr = run.calls(threshold)
+    per = obs.groupBy("dataset_id").agg(F.count("*").alias("n_cells"),
+                                        F.count_if("predicted_doublet").alias("n_doublets"))
+    out = per.join(thr, "dataset_id", "left")
+    return out.select("dataset_id", "threshold", F.col("threshold").isNull().alias("no_valley"),
+                      "n_cells", "n_doublets", (F.col("n_doublets") / F.col("n_cells")).alias("doublet_rate"))
+
+
+def qc_datasets(spark: SparkSession, base_dir: str, seed: int = 0, **thresholds) -> DataFrame:
+    """Full QC with doublet removal before the sample counts and primary flags, as the QC script runs it."""
+    chain = _chain(spark, base_dir, **thresholds)
+    run = DoubletRun(chain, seed)
+    obs, _ = run.calls()
+    th = chain.th
+    kept = chain.kept_by_mito_filter.join(obs.where(~F.col("predicted_doublet")).select(
+        "dataset_id", "sample_id", "cell_index", "doublet_score"), ["dataset_id", "sample_id", "cell_index"])
+    per_sample = kept.groupBy("dataset_id", "sample_id").agg(F.count("*").alias("sample_cell_count"))
+    out = (kept.join(per_sample, ["dataset_id", "sample_id"])
+           .join(F.broadcast(chain.study_species.select("dataset_id", "species")), "dataset_id")
+           .join(F.broadcast(chain.mapped_gene_counts), "dataset_id"))
+    p2 = (F.col("n_genes_by_counts") >= th.min_features) & (F.col("sample_cell_count") >= th.min_sample_cells)
+    return out.select(
+        "dataset_id", cell_id().alias("cell_id"), "sample_id", "species", F.col("n_genes").cast("bigint"),
+        F.col("n_genes_by_counts").cast("bigint").alias("n_features"), "total_counts", "total_counts_mt",
+        "pct_counts_mt", "doublet_score", F.lit(False).alias("predicted_doublets"),
+        F.col("sample_cell_count").cast("bigint"), "is_primary1", p2.alias("is_primary2"),
+        (F.col("is_primary1") & p2).alias("is_primary"))
