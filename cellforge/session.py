@@ -31,6 +31,9 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.driver.memory", "8g")
+    # Python workers import the package from where this checkout lives.
+    package_root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    builder = builder.config("spark.executorEnv.PYTHONPATH", package_root)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark)
