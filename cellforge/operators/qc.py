@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cellforge.functions.columns import CELL_KEY, ENTRY_KEY, cell_id, count_of, is_finite, is_integral
 from cellforge.operators import genes as G
-from cellforge.session import keep
+from cellforge.session import keep, stage_bucketed
 from cellforge.sources.tables import RawTables
 
 
@@ -140,7 +140,11 @@ class QcChain:
     @cached_property
     def entries(self) -> DataFrame:
         """Distinct count-layer entries (raw values)."""
-        return self._stage(count_layer_entries(self.t.entries, self.layer_choice))
+        entries = count_layer_entries(self.t.entries, self.layer_choice)
+        if self.materialize == "table":
+            # Bucketed by cell: every per-cell pass below reads co-located rows without a shuffle.
+            return stage_bucketed(entries, CELL_KEY)
+        return self._stage(entries)
 
     @cached_property
     def nonfinite_cells(self) -> DataFrame:

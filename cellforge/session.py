@@ -78,3 +78,19 @@ def keep(df: DataFrame, how: str = "cache") -> DataFrame:
     if how == "none":
         return df
     raise ValueError(f"unknown materialize mode: {how}")
+
+
+def stage_bucketed(df: DataFrame, keys: list[str], buckets: int | None = None) -> DataFrame:
+    """Write ``df`` bucketed by ``keys`` (files under the checkpoint folder) and read it back as a table.
+
+    Later aggregations and joins on ``keys`` read co-located buckets and skip
+    the shuffle of the large table; the bucket count defaults to the session's
+    shuffle partitions.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    token = uuid.uuid4().hex
+    path = os.path.join(ensure_checkpoint_dir(spark), "stages", token)
+    name = f"cellforge_stage_{token}"
+    df.write.bucketBy(n, *keys).sortBy(*keys).option("path", path).saveAsTable(name)
+    return spark.table(name)
