@@ -261,6 +261,14 @@ def variable_genes(spark: SparkSession, base_dir: str, **thresholds) -> DataFram
     return D.variable_genes(scaled, genes).drop("gene_index")
 
 
+def doublet_inputs(chain: Q.QcChain) -> tuple[DataFrame, DataFrame]:
+    """(cells, counts) the doublet step works on: cells left after the mitochondrial filter and their entries."""
+    cells = chain.kept_by_mito_filter.select("dataset_id", "sample_id", "cell_index", "barcode", "total_counts")
+    counts = chain.kept_entries.join(cells.select("dataset_id", "sample_id", "cell_index"),
+                                     ["dataset_id", "sample_id", "cell_index"], "left_semi")
+    return cells, counts
+
+
 class DoubletRun:
     """Simulated-doublet scoring of each QC'd study (before the primary flags), step by step."""
 
@@ -270,11 +278,8 @@ class DoubletRun:
 
         self.D, self.chain, self.seed = D, chain, seed
         self.keep = lambda df: keep(df, chain.materialize)
-        cells = chain.kept_by_mito_filter.select("dataset_id", "sample_id", "cell_index", "barcode", "total_counts")
-        self.cells = cells
-        counts = chain.kept_entries.join(cells.select("dataset_id", "sample_id", "cell_index"),
-                                         ["dataset_id", "sample_id", "cell_index"], "left_semi")
-        self.counts = counts
+        cells, counts = doublet_inputs(chain)
+        self.cells, self.counts = cells, counts
         genes = chain.kept_by_gene_filter.select("dataset_id", F.col("line_no").alias("gene_index"), "ensembl_id")
         self.scaled = D.scaled_entries(counts, cells)
         self.stats = self.keep(D.variable_genes(self.scaled, genes))
@@ -317,6 +322,20 @@ class DoubletRun:
         return obs, thr
 
 
+def pair_profiles(spark: SparkSession, base_dir: str, seed: int = 0, **thresholds) -> DataFrame:
+    """Raw counts of the simulated doublets of each QC'd study: two per cell, each the sum of two sampled cells."""
+    from cellforge.operators import doublets as D
+
+    cells, counts = doublet_inputs(_chain(spark, base_dir, **thresholds))
+    return D.simulate_doublets(cells, counts, seed)
+
+
+def knn_doublet_score(spark: SparkSession, base_dir: str, seed: int = 0, **thresholds) -> DataFrame:
+    """Neighbour score of every observed cell and simulated doublet of each QC'd study, before any threshold."""
+    run = DoubletRun(_chain(spark, base_dir, **thresholds), seed)
+    return run.scores().select("dataset_id", "point", "is_sim", "doublet_score")
+
+
 def pca_embed(spark: SparkSession, base_dir: str, **thresholds) -> DataFrame:
     """Each QC'd cell projected on the top 30 principal components of its study's variable genes."""
     run = DoubletRun(_chain(spark, base_dir, **thresholds))

@@ -23,6 +23,11 @@ def study_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.study_summary(RawTables(spark, base_dir).sample_records)
 
 
+def study_sample_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sample rows with their series summary (sample count, summary text, publications, files)."""
+    return S.study_sample_join(RawTables(spark, base_dir).sample_records)
+
+
 def resolve_runs(spark: SparkSession, base_dir: str, series: list[str] | None = None,
                  gsm: list[str] | None = None) -> DataFrame:
     """Experiments and runs of selected series or samples."""

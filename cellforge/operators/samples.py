@@ -75,6 +75,19 @@ def study_summary(records: DataFrame) -> DataFrame:
     )
 
 
+def study_sample_join(records: DataFrame) -> DataFrame:
+    """Each clean sample row beside its series and platform summary; all platforms stacked.
+
+    The summary has one row per (series, platform) but grows with the number of
+    series, so it is joined by shuffle on that key and left to AQE, which
+    splits a series holding a large share of all samples.
+    """
+    samples = extract_study_metadata(records).drop("platform_samples")
+    return samples.join(study_summary(records), ["series_id", "platform_id"], "left").select(
+        "gsm_id", "series_id", "platform_id", "title", "source_name", "description", "characteristics",
+        "organisms", "n_samples", "summary", "pubmed_ids", "files")
+
+
 def resolve_runs(records: DataFrame, series: list[str] | None = None, gsm: list[str] | None = None
                  ) -> tuple[DataFrame, DataFrame]:
     """Experiments and runs of the selected series (or explicit samples), with rejects for those without runs."""

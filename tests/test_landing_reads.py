@@ -34,3 +34,14 @@ def test_reverse_strand_restored(spark):
                                  "file_name string, name string, flag int, seq string, qual string")
     got = {(r.name, r.mate): (r.seq, r.qual) for r in R.alignments_to_reads(rows).collect()}
     assert got == {("q1", 1): ("CGTT", "&%#!"), ("q1", 2): ("TTTT", "IIII")}
+
+
+def test_study_sample_join_keeps_every_sample(spark, sf001):
+    got = samples.study_sample_join(spark, sf001).toPandas()
+    meta = samples.extract_study_metadata(spark, sf001).toPandas()
+    summ = samples.study_summary(spark, sf001).toPandas()
+    assert len(got) == len(meta)
+    assert sorted(got["gsm_id"]) == sorted(meta["gsm_id"])
+    per = got.groupby(["series_id", "platform_id"])["gsm_id"].nunique().rename("n").reset_index()
+    check = per.merge(summ, on=["series_id", "platform_id"], how="left")
+    assert (check["n"] == check["n_samples"]).all()
