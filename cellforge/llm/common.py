@@ -31,3 +31,9 @@ def work_folder(spark: SparkSession, name: str) -> str:
 def partitions(spark: SparkSession) -> int:
     """How many partitions the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tokenizer_text(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
+    """A tokenizer file's text, from ``folder`` or else the folder that TOKENIZER_DIR names. Only the driver reads it."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
