@@ -49,21 +49,11 @@ def _without(lines: Column, removed: Column) -> Column:
     return F.flatten(F.transform(F.sequence(F.lit(0), F.size(removed)), lambda k: F.slice(lines, begin(k) + 1, end(k) - begin(k))))
 
 
-def drop_repeated_chunks(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = 2, spread: int = 3, min_lines: int = 2
-) -> DataFrame:
-    """Return doc_id, text without repeated chunks, n_lines before and n_removed.
-
-    A boundary follows a line when the rolling hash of ``window`` line hashes is divisible by ``spread``, so chunks hold
-    ``spread`` lines on average. Of byte-equal chunks with at least ``min_lines`` lines, the first one of the document with the
-    smallest id stays. Should two different chunks share a hash, both stay. A null text stays null, with no lines; an
-    empty text has one empty line and stays. Rows without an id stay as they are. Rows that repeat an id lose the same line
-    ranges. Other columns are not read; an empty table gives no rows.
-    """
+def repeated_ranges(docs: DataFrame, id_column: str, text_column: str, window: int, spread: int, min_lines: int) -> DataFrame:
+    """Rows (doc_id, removed): the sorted line ranges that each document holds in common with a place that keeps them."""
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    lines = F.split("text", "\n", -1)
     chunks = (
-        rows.where("doc_id is not null and text is not null").select("doc_id", lines.alias("lines"))
+        rows.where("doc_id is not null and text is not null").select("doc_id", F.split("text", "\n", -1).alias("lines"))
         .where(F.size("lines") >= min_lines)
         .select("doc_id", "lines", F.explode(_chunks(F.col("lines"), window, spread)).alias("c"))
         .where(F.col("c.last") - F.col("c.first") + 1 >= min_lines)
@@ -77,19 +67,36 @@ def drop_repeated_chunks(
     repeated = stage_table(repeated.where("n > 1 and texts = 1").select("hash", "keeper"))
     places = chunks.select("doc_id", "c.first", "c.last", "c.hash").distinct()
     in_document = Window.partitionBy("doc_id", "hash").orderBy("first")
-    removed = (
+    return stage_table(
         places.join(repeated, "hash").withColumn("nth", F.row_number().over(in_document))
         .where("doc_id <> keeper or nth > 1")
         .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("removed"))
     )
-    taken = F.coalesce(F.aggregate("removed", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1), F.lit(0))
-    return rows.join(stage_table(removed), "doc_id", "left").select(
-        "doc_id",
-        F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(_without(lines, F.col("removed")), "\n")).alias("text"),
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"), taken.alias("n_removed"),
+
+
+def drop_repeated_chunks(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = 2, spread: int = 3, min_lines: int = 2
+) -> DataFrame:
+    """Return all columns of the documents, with repeated chunks cut from the text, and n_lines before and n_removed.
+
+    A boundary follows a line when the rolling hash of ``window`` line hashes is divisible by ``spread``, so chunks hold
+    ``spread`` lines on average. Of byte-equal chunks with at least ``min_lines`` lines, the first one of the document with the
+    smallest id stays. Should two different chunks share a hash, both stay. A null text stays null, with no lines; an
+    empty text has one empty line and stays. Rows without an id stay as they are. Rows that repeat an id lose the same line
+    ranges. Other columns pass through, except that n_lines and n_removed are replaced; an empty table gives no rows.
+    """
+    removed = repeated_ranges(docs, id_column, text_column, window, spread, min_lines)
+    text, ranges = F.col(f"row.`{text_column}`"), F.col("removed")
+    lines = F.split(text, "\n", -1)
+    cleaned = F.when(ranges.isNull(), text).otherwise(F.array_join(_without(lines, ranges), "\n"))
+    taken = F.coalesce(F.aggregate(ranges, F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1), F.lit(0))
+    kept = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
+    return docs.select(F.col(id_column).alias("doc_id"), F.struct("*").alias("row")).join(removed, "doc_id", "left").select(
+        *((cleaned if c == text_column else F.col(f"row.`{c}`")).alias(c) for c in kept),
+        F.when(text.isNull(), 0).otherwise(F.size(lines)).alias("n_lines"), taken.alias("n_removed"),
     )
 
 
 def repeated_line_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the multi-line chunks that another place of the collection keeps."""
-    return drop_repeated_chunks(documents(spark, base_dir))
+    return drop_repeated_chunks(documents(spark, base_dir).select("doc_id", "text"))

@@ -149,6 +149,18 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, id_column: str =
     return _inputs(docs, id_column, text_column, length_column).mapInArrow(rows, "doc_id bigint, score double")
 
 
+def keep_good(docs: DataFrame, model: FactorisationMachine, least: float = 0.7, text_column: str = "text", length_column: str = "n_chars") -> DataFrame:
+    """The documents that score ``least`` or more, with all their columns; rows are dealt with as in :func:`score_quality`."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text_column):
+            told = batch.column(length_column) if length_column in batch.schema.names else pa.nulls(batch.num_rows, pa.float64())
+            yield batch.filter(pa.array(shared.value.score(*features(batch.column(text_column), told)) >= least))
+
+    return docs.mapInArrow(rows, docs.schema)
+
+
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality of all documents, learnt without the quarter of labels that is held out for tests."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
