@@ -7,7 +7,9 @@ that fail are merged step by step.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellforge.llm.common import documents, tokenizer_text
-from cellforge.llm.text_tokens import PLAIN, TextEncoder, TokenizerFile, byte_level
+from cellforge.llm.text_tokens import PLAIN, TEXT_BYTES, TextEncoder, TokenizerFile, byte_level
 from cellforge.llm.words import slices
 
 _NEVER = np.int64(1) << 40
@@ -130,7 +132,13 @@ class CheckedWords:
         for k in np.unique(owner[bad]):
             guesses[k] = self.merged(distinct[k])
         ids = dict(zip(distinct, guesses))
-        return [np.array([t for p in parts for t in (ids[p] if isinstance(p, str) else (p,))], np.uint32).tobytes() for parts in split]
+        return [array("I", (t for p in parts for t in (ids[p] if isinstance(p, str) else (p,)))).tobytes() for parts in split]
+
+
+@lru_cache(maxsize=1)
+def checked_encoder(tokenizer: str) -> TextEncoder:
+    """An encoder that a worker keeps from task to task, with the words it knows."""
+    return TextEncoder(CheckedWords(TokenizerFile(tokenizer)))
 
 
 def encode(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -142,8 +150,8 @@ def encode(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_colu
     file = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(CheckedWords(TokenizerFile(file.value)))
-        for batch in slices(batches):
+        encoder = checked_encoder(file.value)
+        for batch in slices(batches, most=TEXT_BYTES):
             ids, offsets = encoder(batch.column("text"))
             data = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(offsets * 4), pa.py_buffer(ids)])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), data.cast(pa.binary())], ["doc_id", "ids"])

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,10 @@ from cellforge.llm.words import coded_words
 
 # Punctuation that may be cut off a word that begins and ends with a letter or digit; the apostrophe can start "'s" or "'ll".
 PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+CUT = r"^(?P<before>[!-&(-/:-@\[-`{-~]*)(?P<core>[a-z0-9ß-öø-ÿ](?:.*[a-z0-9ß-öø-ÿ])?)(?P<after>[!-&(-/:-@\[-`{-~]*)$"
 PLAIN = re.compile("[a-zß-öø-ÿ]+").fullmatch
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 400_000
+TEXT_BYTES = 6 << 20
 
 
 def byte_letters() -> dict[int, int]:
@@ -72,15 +75,26 @@ def library_words(file: TokenizerFile) -> Callable[[list[str]], list[bytes]]:
     """Encode words with the tokenizers library; words of plain letters skip its normaliser and splitter."""
 
     def encode(words: list[str]) -> list[bytes]:
-        plain = [w for w in words if PLAIN(w)]
-        other = [w for w in words if not PLAIN(w)]
-        found = dict(zip(plain, file.model_only.encode_batch_fast([byte_level(w) for w in plain], add_special_tokens=False)))
-        found.update(zip(other, file.whole.encode_batch_fast(other, add_special_tokens=False)))
-        return [np.array(found[w].ids, np.uint32).tobytes() for w in words]
+        out = [b""] * len(words)
+        plain = [k for k, w in enumerate(words) if PLAIN(w)]
+        other = [k for k, w in enumerate(words) if not PLAIN(w)]
+        for tokenizer, form, places in ((file.model_only, byte_level, plain), (file.whole, str, other)):
+            for at in range(0, len(places), 20_000):  # the library's results are large
+                part = places[at : at + 20_000]
+                for k, found in zip(part, tokenizer.encode_batch_fast([form(words[k]) for k in part], add_special_tokens=False)):
+                    out[k] = array("I", found.ids).tobytes()
+        return out
 
     return encode
 
 
+def ragged(flat: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``flat`` that ``codes`` name, one after another, and where each ends, with a leading 0."""
+    starts, counts = np.cumsum(sizes) - sizes, sizes[codes]
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    return flat[np.repeat(starts[codes] - ends[:-1], counts) + np.arange(ends[-1])], ends
+
+
 class TextEncoder:
     """Ids of texts from an encoder of words. Known words are kept between batches, up to ``KNOWN_WORDS``."""
 
@@ -88,39 +102,37 @@ class TextEncoder:
         self.encode_words = encode_words
         self.known: dict[str, bytes] = {"": b""}
 
-    def _distinct(self, distinct: pa.Array) -> list[bytes]:
+    def _distinct(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct words, flat, and how many each has."""
         lowered = pc.ascii_lower(distinct)
-        cores = pc.utf8_trim(lowered, characters=PUNCTUATION).to_pylist()
-        words = lowered.to_pylist()
-        marked = pc.match_substring(distinct, "<|").to_numpy(zero_copy_only=False)
-        for k in np.flatnonzero(marked):  # may hold a special token, which is matched before lower-casing
-            words[k] = cores[k] = distinct[int(k)].as_py()
-        pieces: list[tuple[str, ...] | str] = []
-        for word, core in zip(words, cores):
-            if word == core or not core or not ("a" <= core[0] <= "ÿ" or "0" <= core[0] <= "9") or not ("a" <= core[-1] <= "ÿ" or "0" <= core[-1] <= "9") or not (core[0].isalnum() and core[-1].isalnum()):
-                pieces.append(word)
-            else:
-                before, _, after = word.partition(core)
-                pieces.append((before, core, after))
-        known = self.known
+        # A word that may hold a special token stays as it is: those are matched before lower-casing.
+        parts = pc.extract_regex(pc.if_else(pc.match_substring(distinct, "<|"), "", lowered), CUT)
+        whole = pc.if_else(pc.match_substring(distinct, "<|"), distinct, lowered)
+        before, core, after = (pc.struct_field(parts, [k]) for k in range(3))
+        cut = parts.is_valid()
+        pieces = pa.concat_arrays([pc.if_else(cut, before, ""), pc.if_else(cut, core, whole), pc.if_else(cut, after, "")]).dictionary_encode()
+        words, known = pieces.dictionary.to_pylist(), self.known
         if len(known) > KNOWN_WORDS:
             known.clear()
             known[""] = b""
-        missing = {p for piece in pieces for p in ((piece,) if isinstance(piece, str) else piece) if p not in known}
+        missing = [w for w in words if w not in known]
         if missing:
-            ordered = list(missing)
-            known.update(zip(ordered, self.encode_words(ordered)))
-        return [known[p] if isinstance(p, str) else known[p[0]] + known[p[1]] + known[p[2]] for p in pieces]
+            known.update(zip(missing, self.encode_words(missing)))
+        encoded = [known[w] for w in words]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        flat, ends = ragged(np.frombuffer(b"".join(encoded), np.uint32), sizes, pieces.indices.to_numpy().reshape(3, -1).T.ravel())
+        return flat, np.diff(ends[::3])
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the offsets of each text's ids. A null text has none."""
         distinct, codes, offsets = coded_words(texts)
         if not len(codes):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        encoded = self._distinct(distinct)
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        flat, starts = np.frombuffer(b"".join(encoded), np.uint32), np.cumsum(sizes) - sizes
-        counts = sizes[codes]
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        places = np.repeat(starts[codes] - ends[:-1], counts) + np.arange(ends[-1])
-        return flat[places], ends[offsets]
+        ids, ends = ragged(*self._distinct(distinct), codes)
+        return ids, ends[offsets]
+
+
+@lru_cache(maxsize=1)
+def library_encoder(tokenizer: str) -> TextEncoder:
+    """An encoder that a worker keeps from task to task, with the words it knows."""
+    return TextEncoder(library_words(TokenizerFile(tokenizer)))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellforge.llm.common import documents, partitions, tokenizer_text, work_folder
-from cellforge.llm.text_tokens import TextEncoder, TokenizerFile, library_words
+from cellforge.llm.text_tokens import TEXT_BYTES, TokenizerFile, library_encoder
 from cellforge.llm.words import slices
 from cellforge.session import stage_table
 
@@ -120,8 +120,8 @@ def token_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     small = TokenizerFile(tokenizer).whole.get_vocab_size() <= 1 << 16
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(library_words(TokenizerFile(file.value)))
-        for batch in slices(batches):
+        encoder = library_encoder(file.value)
+        for batch in slices(batches, most=TEXT_BYTES):
             ids, offsets = encoder(batch.column("text"))
             ids = np.insert(ids, offsets[1:], end_id)
             offsets = offsets + np.arange(len(offsets))
