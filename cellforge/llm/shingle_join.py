@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,19 +102,31 @@ def _shared(table: pa.Table) -> pa.Table:
     return pa.concat_tables(out)
 
 
+def _bitmap(tokens: np.ndarray) -> np.ndarray:
+    """About four bits for each token, in a power of two of 64-bit words."""
+    words = 1 << max(0, int(np.ceil(np.log2(max(1, len(tokens)) / 16))))
+    place = (tokens >> np.uint64(8)) % np.uint64(words * 64)
+    bits = np.zeros(words * 64, np.uint8)
+    bits[place.astype(np.int64)] = 1
+    return np.packbits(bits, bitorder="little").view(np.uint64)
+
+
 def _listed(percent: int):
     """Whole sets of shared shingles, and those of them under which a set is listed."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, heads = [], []
+            tokens, heads, bitmaps, extra = [], [], [], []
             for size, parts in zip(batch.column("size").to_pylist(), batch.column("parts").to_pylist()):
                 own = np.unique(np.frombuffer(b"".join(parts), np.uint64))
                 # Shingles that no other text holds come first in the common order; they need no list.
                 first = size - -(-percent * size // 100) + 1 - (size - len(own))
                 tokens.append(own.tobytes())
+                bitmap = _bitmap(own)
+                bitmaps.append(bitmap.tobytes())
+                extra.append(len(own) - int(np.bitwise_count(bitmap).sum()))  # so many at most share their bit with others
                 heads.append(own[: max(0, first)].view(np.int64).tolist())
-            yield pa.RecordBatch.from_arrays([batch.column("text"), batch.column("size"), pa.array(tokens, pa.binary()), pa.array(heads, pa.list_(pa.int64()))], ["text", "size", "tokens", "heads"])
+            yield pa.RecordBatch.from_arrays([batch.column("text"), batch.column("size"), pa.array(tokens, pa.binary()), pa.array(heads, pa.list_(pa.int64())), pa.array(bitmaps, pa.binary()), pa.array(extra, pa.int32())], ["text", "size", "tokens", "heads", "bits", "extra"])
 
     return rows
 
@@ -121,7 +134,10 @@ def _listed(percent: int):
 class SignatureTree:
     """Nodes of ``FAN_OUT`` children each, from the leaves up."""
 
-    def __init__(self, bits: np.ndarray, extra: np.ndarray, size: np.ndarray, part: np.ndarray) -> None:
+    def __init__(self, bitmaps: list[bytes], extra: np.ndarray, size: np.ndarray, part: np.ndarray) -> None:
+        own = [np.frombuffer(b, np.uint64) for b in bitmaps]
+        words = max(map(len, own))
+        bits = np.stack([np.tile(b, words // len(b)) for b in own])  # a shorter bitmap, repeated, holds all bits it could have set
         self.levels = [(bits, extra, size, size, part, part)]
         while len(self.levels[-1][0]) > FAN_OUT:
             at = np.arange(0, len(self.levels[-1][0]), FAN_OUT)
@@ -151,24 +167,35 @@ class SignatureTree:
         return a[a != b][order], b[a != b][order]
 
 
+def _planted(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, SignatureTree]:
+    """The sets of a group, sorted by component and size, with their tree."""
+    text, size, part = (table.column(c).to_numpy() for c in ("text", "size", "part"))
+    order = np.lexsort((text, size, part))
+    text, size, part = text[order], size[order].astype(np.int64), np.unique(part[order], return_inverse=True)[1]
+    bitmaps = table.column("bits").to_pylist()
+    return text, size, part, SignatureTree([bitmaps[k] for k in order], table.column("extra").to_numpy()[order].astype(np.int64), size, part)
+
+
+def _close(percent: int):
+    """Of a group, the sets that may be similar to a set of another component."""
+
+    def rows(table: pa.Table) -> pa.Table:
+        text, _, _, tree = _planted(table)
+        near = text[np.unique(np.concatenate(tree.pairs(percent)))]
+        return table.filter(pc.is_in(table.column("text"), value_set=pa.array(near, pa.int64()))).select(["token", "low", "high", "text", "part"])
+
+    return rows
+
+
 def _link(percent: int):
     """Links that join the components of one group of sets, each checked exactly."""
 
     def links(table: pa.Table) -> pa.Table:
-        text, size, part = (table.column(c).to_numpy() for c in ("text", "size", "part"))
-        order = np.lexsort((text, size, part))
-        text, size = text[order], size[order].astype(np.int64)
-        part = np.unique(part[order], return_inverse=True)[1]
-        values = table.column("tokens").to_pylist()
-        sets = [np.frombuffer(values[k], np.uint64) for k in order]
-        words = 1 << int(np.ceil(np.log2(max(1, np.median(size) * 4 / 64))))
-        bits = np.zeros((len(sets), words), np.uint64)
-        for k, own in enumerate(sets):
-            place = (own >> np.uint64(8)) % np.uint64(words * 64)
-            np.bitwise_or.at(bits[k], (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
-        extra = np.array([len(s) for s in sets]) - np.bitwise_count(bits).sum(1, dtype=np.int64)
+        text, size, part, tree = _planted(table)
+        values = dict(zip(table.column("text").to_pylist(), table.column("tokens").to_pylist()))
+        sets = [np.frombuffer(values[t], np.uint64) for t in text.tolist()]
         found: tuple[list[int], list[int]] = ([], [])
-        for a, b in zip(*SignatureTree(bits, extra, size, part).pairs(percent)):
+        for a, b in zip(*tree.pairs(percent)):
             if part[a] != part[b]:
                 common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
                 if 100 * common >= percent * (size[a] + size[b] - common):
@@ -206,9 +233,9 @@ def similar_documents(docs: DataFrame, percent: int = 75, width: int = 5, id_col
     found = stage_table(packed.groupBy("bucket").applyInArrow(_shared, "doc_id bigint, text bigint, size int, shared binary"))
     parts = found.where("shared is not null").groupBy("text", "size").agg(F.collect_list("shared").alias("parts"))  # within one text
     enough = F.aggregate("parts", F.lit(0), lambda n, p: n + F.octet_length(p)) / 8 * 100 >= percent * F.col("size")
-    sets = stage_table(parts.where(enough).mapInArrow(_listed(percent), "text bigint, size int, tokens binary, heads array<bigint>"))
+    sets = stage_table(parts.where(enough).mapInArrow(_listed(percent), "text bigint, size int, tokens binary, heads array<bigint>, bits binary, extra int"))
 
-    tokens = sets.select("text", "size", "tokens")
+    tokens = sets.select("text", "size", "tokens", "bits", "extra")
     schema = "a bigint, b bigint"
     # Most similar sets share the first shingle of their lists.
     first = _groups(sets.where(F.size("heads") > 0).select(F.get("heads", F.lit(0)).alias("token"), "text"), False)
@@ -219,8 +246,9 @@ def similar_documents(docs: DataFrame, percent: int = 75, width: int = 5, id_col
     listed = stage_table(sets.select("text", F.explode("heads").alias("token")).join(early.hint("merge"), F.col("text") == F.col("node"), "left").select("token", "text", part.alias("part")))
     mixed = listed.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n"), F.bit_xor("text").alias("x"), F.bit_xor(F.xxhash64("text")).alias("y"))
     mixed = mixed.where("low <> high").groupBy("n", "x", "y").agg(F.min("token").alias("token")).select("token")
-    rest = _groups(listed.join(mixed.hint("merge"), "token"), True).join(tokens.hint("merge"), "text")
-    late = rest.groupBy("token", "low", "high").applyInArrow(_link(percent), schema)
+    rest = _groups(listed.join(mixed.hint("merge"), "token"), True).join(sets.select("text", "size", "bits", "extra").hint("merge"), "text")
+    rest = stage_table(rest.groupBy("token", "low", "high").applyInArrow(_close(percent), "token bigint, low int, high int, text bigint, part bigint"))
+    late = rest.join(tokens.hint("merge"), "text").groupBy("token", "low", "high").applyInArrow(_link(percent), schema)
     joined = components(early.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(late))
 
     ids = found.where("doc_id is not null").select("doc_id", "text", F.col("size").cast("bigint").alias("n_shingles"))
