@@ -153,7 +153,8 @@ class SignatureTree:
             good = ~((part[a] == other[a]) & (part[b] == other[b]) & (part[a] == part[b]))  # already one component
             good &= (100 * high[a] >= percent * low[b]) & (100 * high[b] >= percent * low[a])
             a, b = a[good], b[good]
-            most = np.concatenate([np.bitwise_count(bits[a[k : k + 65536]] & bits[b[k : k + 65536]]).sum(1, dtype=np.int64) for k in range(0, len(a), 65536)] or [np.zeros(0, np.int64)])
+            step = max(1, (4 << 20) // bits[0].nbytes)  # so that a long text's bitmap doesn't fill the memory
+            most = np.concatenate([np.bitwise_count(bits[a[k : k + step]] & bits[b[k : k + step]]).sum(1, dtype=np.int64) for k in range(0, len(a), step)] or [np.zeros(0, np.int64)])
             most = most + np.minimum(extra[a], extra[b])
             good = (100 + percent) * np.minimum(most, np.minimum(high[a], high[b])) >= percent * (low[a] + low[b])
             a, b, most = a[good], b[good], most[good]
