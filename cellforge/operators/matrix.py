@@ -359,7 +359,9 @@ def marker_gate(entries: DataFrame, barcodes: DataFrame, features: DataFrame, in
 def _number_text(v):
     """Shortest decimal text of a double; integral values without a point."""
     integral = (F.abs(v) < F.lit(1e15)) & (v == F.floor(v))
-    return F.when(integral, v.cast("bigint").cast("string")).otherwise(v.cast("string"))
+    text = v.cast("string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,20)").cast("string"), "0+$", "")
+    return F.when(integral, v.cast("bigint").cast("string")).when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
 
 
 MTX_BANNER = "%%MatrixMarket matrix coordinate real general"

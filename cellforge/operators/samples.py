@@ -97,9 +97,9 @@ def resolve_runs(records: DataFrame, series: list[str] | None = None, gsm: list[
     elif series:
         rows = rows.where(F.col("series_id").isin(list(series)))
     exploded = rows.select("gsm_id", "series_id", "title", F.explode("runs").alias("r"))
-    out = exploded.groupBy("gsm_id", F.col("r.experiment").alias("experiment"), F.col("r.run").alias("run")).agg(
-        F.min("title").alias("title"))
-    out = out.select("title", "gsm_id", "experiment", "run")
+    titles = rows.groupBy("gsm_id").agg(F.min("title").alias("title"))
+    out = exploded.select("gsm_id", F.col("r.experiment").alias("experiment"), F.col("r.run").alias("run")).distinct()
+    out = out.join(titles, "gsm_id").select("title", "gsm_id", "experiment", "run")
     key = "gsm_id" if gsm else "series_id"
     have = exploded.select(key).distinct()
     missing = rows.select(key).distinct().join(have, key, "left_anti")

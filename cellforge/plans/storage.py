@@ -12,17 +12,24 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from cellforge.session import ensure_checkpoint_dir
 
 
+STUDY_FILES = 16
+
+
 def write_partitioned(df: DataFrame, path: str, key: str = "dataset_id") -> None:
     """Replace the partitions of the studies present in ``df``; others stay as they are.
 
-    Rows are clustered by study and cell before writing, so each study's files
-    are written by a few tasks instead of every task writing every study.
+    Rows are clustered by study and by a share of its rows before writing, so each study is written by up to
+    ``STUDY_FILES`` tasks: no task writes a whole large study, and not every task writes every study.
     """
-    (df.repartition(key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    plain = [f.name for f in df.schema if isinstance(f.dataType, AtomicType) and f.name != key]
+    share = F.pmod(F.xxhash64(*plain), F.lit(STUDY_FILES)) if plain else F.lit(0)
+    (df.repartition(F.col(key), share).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(key).parquet(path))
 
 
@@ -56,5 +63,6 @@ REJECT_SCHEMA = "dataset_id string, stage string, reason string"
 
 
 def write_rejects(df: DataFrame, root: str) -> None:
-    """Append rejects rows (dataset_id, stage, reason) to the rejects table under ``root``."""
-    append(df.select("dataset_id", "stage", "reason"), os.path.join(root, "rejects"))
+    """Store rejects rows (dataset_id, stage, reason) under ``root``; a re-run replaces a study's rows of the same stage."""
+    (df.select("dataset_id", "stage", "reason").distinct().coalesce(1).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("stage", "dataset_id").parquet(os.path.join(root, "rejects")))
