@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellforge.llm.common import documents, tokenizer_text
-from cellforge.llm.text_tokens import PLAIN, TEXT_BYTES, TextEncoder, TokenizerFile, byte_level
+from cellforge.llm.text_tokens import PLAIN, TextEncoder, TokenizerFile, byte_level
 from cellforge.llm.words import slices
 
 _NEVER = np.int64(1) << 40
@@ -138,7 +138,7 @@ class CheckedWords:
 @lru_cache(maxsize=1)
 def checked_encoder(tokenizer: str) -> TextEncoder:
     """An encoder that a worker keeps from task to task, with the words it knows."""
-    return TextEncoder(CheckedWords(TokenizerFile(tokenizer)))
+    return TextEncoder(CheckedWords(TokenizerFile(tokenizer)), 100_000)
 
 
 def encode(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -151,7 +151,7 @@ def encode(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_colu
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = checked_encoder(file.value)
-        for batch in slices(batches, most=TEXT_BYTES):
+        for batch in slices(batches):
             ids, offsets = encoder(batch.column("text"))
             data = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(offsets * 4), pa.py_buffer(ids)])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), data.cast(pa.binary())], ["doc_id", "ids"])

@@ -96,10 +96,10 @@ def ragged(flat: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> tuple[np.n
 
 
 class TextEncoder:
-    """Ids of texts from an encoder of words. Known words are kept between batches, up to ``KNOWN_WORDS``."""
+    """Ids of texts from an encoder of words. Known words are kept between batches, up to ``most_known``."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]]) -> None:
-        self.encode_words = encode_words
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], most_known: int = KNOWN_WORDS) -> None:
+        self.encode_words, self.most_known = encode_words, most_known
         self.known: dict[str, bytes] = {"": b""}
 
     def _distinct(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +112,7 @@ class TextEncoder:
         cut = parts.is_valid()
         pieces = pa.concat_arrays([pc.if_else(cut, before, ""), pc.if_else(cut, core, whole), pc.if_else(cut, after, "")]).dictionary_encode()
         words, known = pieces.dictionary.to_pylist(), self.known
-        if len(known) > KNOWN_WORDS:
+        if len(known) > self.most_known:
             known.clear()
             known[""] = b""
         missing = [w for w in words if w not in known]
