@@ -178,12 +178,26 @@ def _planted(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, Signa
 
 
 def _close(percent: int):
-    """Of a group, the sets that may be similar to a set of another component."""
+    """Of a group, the sets that may be similar to a set of another component.
+
+    Two sets often meet in many groups; ``groups`` lists those of each set, and a pair counts only in the first one they share.
+    """
 
     def rows(table: pa.Table) -> pa.Table:
         text, _, _, tree = _planted(table)
-        near = text[np.unique(np.concatenate(tree.pairs(percent)))]
-        return table.filter(pc.is_in(table.column("text"), value_set=pa.array(near, pa.int64()))).select(["token", "low", "high", "text", "part"])
+        token, low, high = (table.column(c)[0].as_py() for c in ("token", "low", "high"))
+        place = {t: k for k, t in enumerate(table.column("text").to_pylist())}
+        place = np.array([place[t] for t in text.tolist()])
+        slot, groups = table.column("slot").to_numpy()[place], table.column("groups")
+        a, b = tree.pairs(percent)
+        if low != high:  # sets of one block meet where the block meets itself
+            a, b = a[slot[a] != slot[b]], b[slot[a] != slot[b]]
+        earlier = {k: {g for g in groups[int(place[k])].as_py() if g < token} for k in np.unique(np.concatenate([a, b])).tolist()}
+        near = np.zeros(len(text), bool)
+        for i, j in zip(a.tolist(), b.tolist()):
+            if not (near[i] and near[j]) and earlier[i].isdisjoint(earlier[j]):
+                near[i] = near[j] = True
+        return table.filter(pc.is_in(table.column("text"), value_set=pa.array(text[near], pa.int64()))).select(["token", "low", "high", "text", "part"])
 
     return rows
 
@@ -247,7 +261,9 @@ def similar_documents(docs: DataFrame, percent: int = 75, width: int = 5, id_col
     listed = stage_table(sets.select("text", F.explode("heads").alias("token")).join(early.hint("merge"), F.col("text") == F.col("node"), "left").select("token", "text", part.alias("part")))
     mixed = listed.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n"), F.bit_xor("text").alias("x"), F.bit_xor(F.xxhash64("text")).alias("y"))
     mixed = mixed.where("low <> high").groupBy("n", "x", "y").agg(F.min("token").alias("token")).select("token")
-    rest = _groups(listed.join(mixed.hint("merge"), "token"), True).join(sets.select("text", "size", "bits", "extra").hint("merge"), "text")
+    listed = stage_table(listed.join(mixed.hint("merge"), "token"))
+    groups = listed.groupBy("text").agg(F.collect_list("token").alias("groups"))  # within one text
+    rest = _groups(listed, True).join(sets.select("text", "size", "bits", "extra").join(groups.hint("merge"), "text").hint("merge"), "text")
     rest = stage_table(rest.groupBy("token", "low", "high").applyInArrow(_close(percent), "token bigint, low int, high int, text bigint, part bigint"))
     late = rest.join(tokens.hint("merge"), "text").groupBy("token", "low", "high").applyInArrow(_link(percent), schema)
     joined = components(early.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(late))

@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -92,6 +93,49 @@ def test_signature_trees_lose_no_similar_pair():
         assert 100 * common < 75 * (size[a] + size[b] - common) or frozenset((a, b)) in found
 
 
+def test_pairs_that_meet_in_many_groups_are_found_in_one():
+    draw = np.random.default_rng(5)
+    sets = []
+    for _ in range(12):  # families whose members lie on both sides of the threshold
+        base = draw.integers(0, 2**64, 80, np.uint64)
+        for changed in draw.integers(2, 22, 9):
+            sets.append(np.unique(np.concatenate([base[draw.permutation(80)[changed:]], draw.integers(0, 2**64, changed, np.uint64)])))
+    groups, member = {}, [[] for _ in sets]
+    for k, own in enumerate(sets):
+        for token in own[: len(own) - -(-75 * len(own) // 100) + 1].view(np.int64).tolist():
+            groups.setdefault(token, []).append(k)
+    groups = {t: g for t, g in groups.items() if len(g) > 1}
+    for token, texts in groups.items():
+        for k in texts:
+            member[k].append(token)
+
+    def joined(links):
+        part = list(range(len(sets)))
+        for a, b in links:
+            part = [part[a] if p == part[b] else p for p in part]
+        return {(a, b) for a in range(len(sets)) for b in range(a) if part[a] == part[b]}
+
+    found, left = [], 0
+    for token, texts in groups.items():
+        for low, high in [(0, 0), (0, 1), (1, 1)]:
+            rows = []
+            for k in texts:
+                if k % 2 in (low, high):
+                    bits = shingle_join._bitmap(sets[k])
+                    rows.append({"token": token, "low": low, "high": high, "text": k, "part": k, "slot": k % 2, "groups": member[k], "size": len(sets[k]), "tokens": sets[k].tobytes(), "bits": bits.tobytes(), "extra": len(sets[k]) - int(np.bitwise_count(bits).sum())})
+            if rows:
+                table = pa.Table.from_pylist(rows)
+                near = shingle_join._close(75)(table).column("text").to_pylist()
+                left += len(near)
+                if near:
+                    links = shingle_join._link(75)(table.filter(pa.array([r["text"] in near for r in rows])))
+                    found += zip(links.column("a").to_pylist(), links.column("b").to_pylist())
+    common = lambda a, b: len(np.intersect1d(sets[a], sets[b]))
+    similar = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * common(a, b) >= 75 * (len(sets[a]) + len(sets[b]) - common(a, b))]
+    assert len(similar) > 20 and joined(found) == joined(similar)
+    assert left < sum(map(len, groups.values())) / 2
+
+
 def test_personal_data_spans(spark):
     # Addresses, numbers and tokens are made up for the test.
     texts = ["é a.b@c.example.com_x@d.org", "1.2.3.4.5.6.7.300 and 10.0.0.1", "4539 1488 0343 6467, 4539148803436468 and 1 4539 1488 0343 6467", "+1 (212) 555-0100. +1 2", None]
