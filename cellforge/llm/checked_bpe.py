@@ -141,6 +141,28 @@ def checked_encoder(tokenizer: str) -> TextEncoder:
     return TextEncoder(CheckedWords(TokenizerFile(tokenizer)), 100_000)
 
 
+@lru_cache(maxsize=1)
+def token_names(tokenizer: str) -> dict[int, str]:
+    """The text of each token id."""
+    data = TokenizerFile(tokenizer).data
+    return {i: t for t, i in data["model"]["vocab"].items()} | {t["id"]: t["content"] for t in data["added_tokens"]}
+
+
+def _with_ids(tokenizer: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    encoder = checked_encoder(tokenizer)
+    for batch in slices(batches):
+        ids, offsets = encoder(batch.column("text"))
+        data = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(offsets * 4), pa.py_buffer(ids)])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), data.cast(pa.binary())], ["doc_id", "ids"])
+
+
+def _with_text(tokenizer: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = token_names(tokenizer)
+    for batch in batches:
+        texts = [" ".join(map(names.__getitem__, np.frombuffer(ids or b"", np.uint32).tolist())) for ids in batch.column("ids").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+
+
 def encode(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Return doc_id and ids: the text's token ids as little-endian unsigned 32-bit integers.
 
@@ -148,35 +170,26 @@ def encode(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_colu
     ids; repeated rows give equal rows; other columns are not read.
     """
     file = docs.sparkSession.sparkContext.broadcast(tokenizer)
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = checked_encoder(file.value)
-        for batch in slices(batches):
-            ids, offsets = encoder(batch.column("text"))
-            data = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(offsets * 4), pa.py_buffer(ids)])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), data.cast(pa.binary())], ["doc_id", "ids"])
-
-    return docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(rows, "doc_id bigint, ids binary")
+    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    return rows.mapInArrow(lambda batches: _with_ids(file.value, batches), "doc_id bigint, ids binary")
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """Add text to rows (doc_id, ids): the tokens joined by blanks, special tokens included, as for a file without a decoder."""
     file = encoded.sparkSession.sparkContext.broadcast(tokenizer)
+    return encoded.select("doc_id", "ids").mapInArrow(lambda batches: _with_text(file.value, slices(batches, "ids")), "doc_id bigint, ids binary, text string")
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data = TokenizerFile(file.value).data
-        names = {i: t for t, i in data["model"]["vocab"].items()} | {t["id"]: t["content"] for t in data["added_tokens"]}
-        for batch in slices(batches, "ids"):
-            texts = [" ".join(map(names.__getitem__, np.frombuffer(ids or b"", np.uint32).tolist())) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(rows, "doc_id bigint, ids binary, text string")
+def encode_and_decode(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of :func:`decode` after :func:`encode`, made in one pass, so that a task needs one Python worker and not two."""
+    file = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    return rows.mapInArrow(lambda batches: _with_text(file.value, _with_ids(file.value, batches)), "doc_id bigint, ids binary, text string")
 
 
 def encoded_documents(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
     """All documents encoded and decoded again: token counts and digests of ids and decoded texts."""
-    tokenizer = tokenizer or tokenizer_text()
-    return decode(encode(documents(spark, base_dir), tokenizer), tokenizer).select(
+    return encode_and_decode(documents(spark, base_dir), tokenizer or tokenizer_text()).select(
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )

@@ -6,6 +6,7 @@ consecutive words; a text with fewer words has one shingle, its whole word seque
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,6 +17,18 @@ import pyarrow.compute as pc
 SLICE_BYTES = 4 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
+try:
+    _trim = ctypes.CDLL(None).malloc_trim
+except (AttributeError, TypeError):  # only glibc has it
+    _trim = None
+
+
+def free_memory() -> None:
+    """Give memory that is no longer used back to the system: idle workers live on beside busy ones."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``most`` bytes of text, or one row when a single text is longer."""
@@ -26,7 +39,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int =
         for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
             if end > start:
                 yield batch.slice(start, end - start)
-        pa.default_memory_pool().release_unused()  # workers live on beside others
+        free_memory()
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -157,6 +157,7 @@ def test_ids_and_files_match_the_library(spark):
     for k, ids in enumerate(want):
         assert bytes(rows[k]["ids"]) == ids.tobytes()
         assert rows[k]["text"] == library.decode(ids.tolist(), skip_special_tokens=False)
+    assert by_id(checked_bpe.encode_and_decode(table(spark, texts), tokenizer_text())) == rows
     path = work_folder(spark, "tokens")
     token_files.write_token_files(table(spark, texts), path, tokenizer_text(), 2)
     stored, start = by_id(token_files.read_token_files(spark, path)), 0
