@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellforge.llm.checked_bpe import decode, encode
+from cellforge.llm.checked_bpe import encode_and_decode
 from cellforge.llm.common import documents, tokenizer_text
 from cellforge.llm.decontaminate import find_benchmark_passages
 from cellforge.llm.line_chunks import drop_repeated_chunks
@@ -44,8 +44,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 def encode_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of each document (little-endian unsigned 32-bit integers), and the text that they decode to."""
-    tokenizer = tokenizer_text()
-    return decode(encode(docs, tokenizer), tokenizer)
+    return encode_and_decode(docs, tokenizer_text())
 
 
 STAGES = [
