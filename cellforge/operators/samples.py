@@ -42,7 +42,7 @@ def extract_study_metadata(records: DataFrame) -> DataFrame:
     per_platform = rows.groupBy("series_id", "platform_id").agg(
         F.count_distinct("gsm_id").alias("platform_samples"),
         F.array_join(F.array_sort(F.collect_set("organism")), ", ").alias("organisms"))
-    out = rows.join(F.broadcast(per_platform), ["series_id", "platform_id"])
+    out = rows.join(per_platform, ["series_id", "platform_id"])
     return out.select("gsm_id", "series_id", "platform_id", "title", "source_name", "description",
                       characteristics_map().alias("characteristics"),
                       F.col("platform_samples").cast("bigint"), "organisms")
