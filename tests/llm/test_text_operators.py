@@ -215,6 +215,17 @@ def test_repeated_sentences_stay_at_their_first_place(spark):
     assert "sentence with" not in rows[1]["text"] and (rows[2]["text"], rows[3]["text"]) == (None, "")
 
 
+def test_repeated_passages_go_wherever_they_begin(spark):
+    passage, lines = prose(50, 60), "\n".join(prose(60 + k, 3) for k in range(6))
+    texts = [f"{prose(51, 9)} {passage} {prose(52, 9)}.\n{lines}", f"{prose(53, 7)} {passage.upper()} {prose(54, 7)}.", f"Own line\n{lines}\nend"]
+    texts += [f"{prose(55, 5)} {prose(56, 70)} {prose(57, 5)} {prose(56, 70)}", " ".join(["same"] * 60)]
+    rows = by_id(repeated_units.drop_repeated_units(table(spark, texts)))
+    assert rows[0]["text"] == texts[0] and rows[4]["text"] == texts[4]
+    assert rows[1]["text"] == f"{prose(53, 7)}  {prose(54, 7)}."
+    assert rows[2]["text"].split() == ["Own", "line", "end"]
+    assert rows[3]["text"] == f"{prose(55, 5)} {prose(56, 70)} {prose(57, 5)} "
+
+
 def test_empty_tables_give_no_rows(spark):
     none = table(spark, [])
     assert shingle_join.similar_documents(none).count() == line_chunks.drop_repeated_chunks(none).count() == 0
