@@ -1,7 +1,7 @@
 """Removal of multi-line passages that other documents hold already.
 
-Lines are cut into chunks where a rolling hash over the last lines meets a condition, so an insertion moves only the
-boundaries beside it. Chunks of several lines whose bytes repeat anywhere in the collection stay in one place only.
+Every few neighbouring lines are hashed together, at every line, so a passage is found wherever it begins and ends. Sequences
+of lines that repeat anywhere in the collection stay in one place only.
 """
 
 from __future__ import annotations
@@ -14,32 +14,17 @@ from cellforge.llm.common import documents
 from cellforge.session import stage_table
 
 
-def _rotated(value: Column, by: int) -> Column:
-    return F.shiftleft(value, by).bitwiseOR(F.shiftrightunsigned(value, 64 - by)) if by else value
+def _sequences(lines: Column, size: int) -> Column:
+    """The first line and two hashes of each ``size`` neighbouring lines that are not all blank."""
 
+    def hashed(keys: Column) -> Column:
+        part = lambda i: F.slice(keys, i + 1, size)
+        starts = F.filter(F.sequence(F.lit(0), F.size(keys) - size), lambda i: F.exists(part(i), lambda key: key["filled"]))
+        return F.transform(starts, lambda i: F.struct(i.alias("first"), F.xxhash64(part(i)).alias("hash"), F.xxhash64(F.lit(1), part(i)).alias("check")))
 
-def _chunks(lines: Column, window: int, spread: int) -> Column:
-    """Line ranges [first, last] between content-defined boundaries, with the hash of their line hashes."""
-
-    def rolling(hashes: Column, i: Column) -> Column:
-        value = F.get(hashes, i)
-        for back in range(1, window):
-            value = value.bitwiseXOR(_rotated(F.coalesce(F.get(hashes, i - back), F.lit(0)), back))
-        return F.pmod(value, F.lit(spread)) == 0
-
-    def cut(hashes: Column) -> Column:
-        last = F.size(hashes) - 1
-        return F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | rolling(hashes, i))
-
-    def ranges(item: Column) -> Column:
-        ends, hashes = item["ends"], item["hashes"]
-        first = lambda k: F.coalesce(F.get(ends, k - 1) + 1, F.lit(0))
-        return F.transform(ends, lambda last, k: F.struct(
-            first(k).alias("first"), last.alias("last"), F.xxhash64(F.slice(hashes, first(k) + 1, last - first(k) + 1)).alias("hash")))
-
-    one = F.array(F.transform(lines, lambda line: F.xxhash64(line)))  # an array of one binds a value that is used several times
-    one = F.transform(one, lambda hashes: F.struct(hashes.alias("hashes"), cut(hashes).alias("ends")))
-    return F.flatten(F.transform(one, ranges))
+    keys = F.transform(lines, lambda line: F.struct(
+        F.xxhash64(line).alias("hash"), F.xxhash64(F.lit(1), line).alias("check"), (F.trim(line) != "").alias("filled")))
+    return F.flatten(F.transform(F.array(keys), hashed))  # an array of one binds a value that is used several times
 
 
 def _without(lines: Column, removed: Column) -> Column:
@@ -49,43 +34,40 @@ def _without(lines: Column, removed: Column) -> Column:
     return F.flatten(F.transform(F.sequence(F.lit(0), F.size(removed)), lambda k: F.slice(lines, begin(k) + 1, end(k) - begin(k))))
 
 
-def repeated_ranges(docs: DataFrame, id_column: str, text_column: str, window: int, spread: int, min_lines: int) -> DataFrame:
+def repeated_ranges(docs: DataFrame, id_column: str, text_column: str, min_lines: int) -> DataFrame:
     """Rows (doc_id, removed): the sorted line ranges that each document holds in common with a place that keeps them."""
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    chunks = (
+    places = (
         rows.where("doc_id is not null and text is not null").select("doc_id", F.split("text", "\n", -1).alias("lines"))
         .where(F.size("lines") >= min_lines)
-        .select("doc_id", "lines", F.explode(_chunks(F.col("lines"), window, spread)).alias("c"))
-        .where(F.col("c.last") - F.col("c.first") + 1 >= min_lines)
-    )
-    # Grouping by the text itself compares bytes; each task sends a repeated text once.
-    texts = (
-        chunks.select("doc_id", "c.hash", F.array_join(F.slice("lines", F.col("c.first") + 1, F.col("c.last") - F.col("c.first") + 1), "\n").alias("chunk"))
-        .groupBy("hash", "chunk").agg(F.count("*").alias("n"), F.min("doc_id").alias("keeper"))
+        .select("doc_id", F.explode(_sequences(F.col("lines"), min_lines)).alias("s")).select("doc_id", "s.*")
     )
-    repeated = texts.groupBy("hash").agg(F.sum("n").alias("n"), F.count("*").alias("texts"), F.min("keeper").alias("keeper"))
-    repeated = stage_table(repeated.where("n > 1 and texts = 1").select("hash", "keeper"))
-    places = chunks.select("doc_id", "c.first", "c.last", "c.hash").distinct()
-    in_document = Window.partitionBy("doc_id", "hash").orderBy("first")
-    return stage_table(
-        places.join(repeated, "hash").withColumn("nth", F.row_number().over(in_document))
-        .where("doc_id <> keeper or nth > 1")
-        .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("removed"))
+    places = stage_table(places)
+    repeated = places.groupBy("hash", "check").agg(F.count("*").alias("n"), F.min("doc_id").alias("keeper")).where("n > 1").drop("n")
+    in_document = Window.partitionBy("doc_id", "hash", "check")
+    later = (
+        places.join(repeated, ["hash", "check"]).withColumn("start", F.min("first").over(in_document))
+        .where((F.col("doc_id") != F.col("keeper")) | (F.col("first") >= F.col("start") + min_lines))
+        .select("doc_id", "first").distinct()
     )
+    # Sequences that overlap or touch make one range.
+    by_line = Window.partitionBy("doc_id").orderBy("first")
+    apart = F.coalesce(F.col("first") - F.lag("first").over(by_line) > min_lines, F.lit(True))
+    ranges = later.withColumn("apart", apart).withColumn("range", F.count_if("apart").over(by_line)).groupBy("doc_id", "range").agg(
+        F.min("first").alias("first"), (F.max("first") + min_lines - 1).alias("last"))
+    return stage_table(ranges.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("removed")))
 
 
-def drop_repeated_chunks(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = 2, spread: int = 3, min_lines: int = 2
-) -> DataFrame:
+def drop_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_lines: int = 2) -> DataFrame:
     """Return all columns of the documents, with repeated chunks cut from the text, and n_lines before and n_removed.
 
-    A boundary follows a line when the rolling hash of ``window`` line hashes is divisible by ``spread``, so chunks hold
-    ``spread`` lines on average. Of byte-equal chunks with at least ``min_lines`` lines, the first one of the document with the
-    smallest id stays. Should two different chunks share a hash, both stay. A null text stays null, with no lines; an
-    empty text has one empty line and stays. Rows without an id stay as they are. Rows that repeat an id lose the same line
-    ranges. Other columns pass through, except that n_lines and n_removed are replaced; an empty table gives no rows.
+    Every ``min_lines`` neighbouring lines that occur earlier, with equal bytes, are cut, so a longer chunk goes as a whole. The
+    first place in the document with the smallest id stays; within one document, only places that do not overlap the first
+    one count as repeats. Lines are compared by two 64-bit hashes. Blank lines alone are no chunk. A null text stays null,
+    with no lines; an empty text has one empty line and stays. Rows without an id stay as they are. Rows that repeat an id lose
+    the same line ranges. Other columns pass through, except that n_lines and n_removed are replaced; an empty table gives no rows.
     """
-    removed = repeated_ranges(docs, id_column, text_column, window, spread, min_lines)
+    removed = repeated_ranges(docs, id_column, text_column, min_lines)
     text, ranges = F.col(f"row.`{text_column}`"), F.col("removed")
     lines = F.split(text, "\n", -1)
     cleaned = F.when(ranges.isNull(), text).otherwise(F.array_join(_without(lines, ranges), "\n"))

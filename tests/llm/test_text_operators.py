@@ -50,12 +50,21 @@ def test_repeated_line_chunks_stay_once(spark):
     first, second = "\n".join(block), "\n".join(["own start", *block, "own end"])
     rows = by_id(line_chunks.drop_repeated_chunks(table(spark, [first, second, None, "", "single"])))
     assert rows[0]["text"] == first and rows[0]["n_removed"] == 0
-    assert rows[1]["n_removed"] >= 10 and rows[1]["text"].startswith("own start")
-    kept = rows[1]["text"].split("\n")
-    assert len(kept) == 22 - rows[1]["n_removed"] and set(kept) <= set(second.split("\n"))
+    assert rows[1]["n_removed"] == 20 and rows[1]["text"] == "own start\nown end"
     assert (rows[2]["text"], rows[3]["text"], rows[4]["text"]) == (None, "", "single")
 
 
+def test_short_chunks_and_two_line_copies_go_whole(spark):
+    chunks = [[prose(200 + 9 * k + i, 6) for i in range(2 + k % 4)] for k in range(24)]
+    texts = ["\n".join(chunk) for chunk in chunks] + ["\n".join([f"start {k}", *chunk, f"end {k}"]) for k, chunk in enumerate(chunks)]
+    texts += ["\n".join(chunk) for chunk in chunks] + ["a\n\n\nb", "c\n\n\nd", "x\ny\nz\nx\ny", "same\nsame\nsame"]
+    rows = by_id(line_chunks.drop_repeated_chunks(table(spark, texts)))
+    assert [rows[k]["text"] for k in range(24)] == texts[:24]
+    assert [rows[24 + k]["text"] for k in range(24)] == [f"start {k}\nend {k}" for k in range(24)]
+    assert [(rows[48 + k]["text"], rows[48 + k]["n_removed"]) for k in range(24)] == [("", len(chunk)) for chunk in chunks]
+    assert [rows[k]["text"] for k in range(72, 76)] == ["a\n\n\nb", "c\n\n\nd", "x\ny\nz", "same\nsame\nsame"]
+
+
 def test_near_duplicates_match_all_pairs(spark):
     texts = list(ODD)
     for seed in range(12):  # chains of copies with more and more words changed
