@@ -1,7 +1,8 @@
 """Document scores from a masked language model.
 
 A small network predicts every word from the words on both sides of it. Words are hashed into classes; a class is predicted
-in two steps, its group and then its place in the group. The sum of the conditional log-probabilities scores a text.
+in two steps, its group and then its place in the group. Within its class, a word has the share that it has in the collection.
+The sum of the conditional log-probabilities scores a text.
 """
 
 from __future__ import annotations
@@ -17,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellforge.llm.common import documents
-from cellforge.llm.words import hashed_words, slices
+from cellforge.llm.words import hashed_words, mix, slices
+from cellforge.session import stage_table
 
 GROUPS, IN_GROUP, UNITS = 32, 32, 16
 CLASSES = GROUPS * IN_GROUP
 SIDES = (-2, -1, 1, 2)
-MASKED = 7  # one word in so many is masked in training, as usual for masked models
 BATCH = 1024
+FREQUENT = 1 << 18  # words that make up one in so many at least are known to every task; the others are joined
 
 
 @dataclass
@@ -100,9 +102,8 @@ def _log_softmax(scores: np.ndarray) -> np.ndarray:
     return scores - np.log(np.exp(scores).sum(1, keepdims=True))
 
 
-def _classes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words, offsets = hashed_words(texts)
-    return (words % np.uint64(CLASSES)).astype(np.int64), offsets
+def _classes(words: np.ndarray) -> np.ndarray:
+    return (words % np.uint64(CLASSES)).astype(np.int64)
 
 
 def _around(classes: np.ndarray, offsets: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -117,7 +118,7 @@ def _around(classes: np.ndarray, offsets: np.ndarray, at: np.ndarray) -> np.ndar
 
 
 def train(docs: DataFrame, text_column: str = "text", rounds: int = 1, rate: float = 0.1) -> WindowNetwork:
-    """Train on every text: each task learns from the masked words of its own rows, and the copies are averaged.
+    """Train on every text: each task learns from every word of its own rows, masked in turn, and the copies are averaged.
 
     Weights are averaged in Spark by blocks, so that only one network reaches the driver. Without any word, the network
     stays as it begins.
@@ -131,8 +132,9 @@ def train(docs: DataFrame, text_column: str = "text", rounds: int = 1, rate: flo
             own, seen = WindowNetwork.of(start.value), 0
             memory = [np.full_like(p, 1e-6) for p in own.parts()]
             for number, batch in enumerate(slices(batches)):
-                classes, offsets = _classes(batch.column("text"))
-                masked = np.random.default_rng(number).permutation(len(classes))[: -(-len(classes) // MASKED)]
+                words, offsets = hashed_words(batch.column("text"))
+                classes = _classes(words)
+                masked = np.random.default_rng(number).permutation(len(classes))
                 for at in np.array_split(masked, max(1, len(masked) // BATCH)):
                     if len(at):
                         own.learn(_around(classes, offsets, at), classes[at], memory, rate)
@@ -150,25 +152,63 @@ def train(docs: DataFrame, text_column: str = "text", rounds: int = 1, rate: flo
     return network
 
 
-def score_texts(docs: DataFrame, network: WindowNetwork, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def word_counts(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """Return word (its hash) and n, how often it occurs in all texts."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words, times = np.unique(hashed_words(batch.column("text"))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times.astype(np.int64))], ["word", "n"])
+
+    found = docs.select(F.col(text_column).alias("text")).mapInArrow(rows, "word bigint, n bigint")
+    return found.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def score_texts(
+    docs: DataFrame, network: WindowNetwork, words: DataFrame | None = None, id_column: str = "doc_id", text_column: str = "text", frequent: int = FREQUENT
+) -> DataFrame:
     """Return doc_id, n_words, log_likelihood (summed over all words) and per_word.
 
-    Null and empty texts have no words, a sum of 0 and a null mean. Repeated rows get equal scores; other columns are not read.
+    ``words`` holds the collection's word counts, by default those of ``docs``. In each class, all words that it lacks count
+    together as one word seen once. Null and empty texts have no words, a sum of 0 and a null mean. Repeated rows get equal
+    scores; other columns are not read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(network)
+    words = stage_table(word_counts(docs, text_column) if words is None else words)
+    totals = np.zeros(CLASSES)
+    for row in words.groupBy(F.pmod("word", F.lit(CLASSES)).alias("class")).agg(F.sum("n").alias("n")).collect():
+        totals[row["class"]] = row["n"]
+    often = F.col("n") * frequent >= int(totals.sum())
+    known = words.where(often).toArrow()
+    hashes, times = known.column("word").to_numpy().view(np.uint64), known.column("n").to_numpy()
+    order = np.argsort(hashes)
+    shared = docs.sparkSession.sparkContext.broadcast((network, np.append(hashes[order], np.uint64(0)), np.append(np.log(times[order]), 0), np.log(totals + 1)))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network, hashes, logs, totals = shared.value
         for batch in slices(batches):
-            classes, offsets = _classes(batch.column("text"))
+            words, offsets = hashed_words(batch.column("text"))
+            classes = _classes(words)
             found = np.zeros(len(classes))
             for at in range(0, len(classes), 32 * BATCH):
                 place = np.arange(at, min(at + 32 * BATCH, len(classes)))
-                found[place] = shared.value.log_probability(_around(classes, offsets, place), classes[place])
+                found[place] = network.log_probability(_around(classes, offsets, place), classes[place])
+            at = np.searchsorted(hashes[:-1], words)
+            rare = np.flatnonzero(hashes[at] != words)
+            found += np.where(hashes[at] == words, logs[at], 0) - totals[classes]
             total = np.concatenate([[0], np.cumsum(found)])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(offsets).astype(np.int64)), pa.array(np.diff(total[offsets]))], ["doc_id", "n_words", "log_likelihood"])
-
-    rows_in = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
-    scored = rows_in.mapInArrow(rows, "doc_id bigint, n_words bigint, log_likelihood double")
+            # One row for each text, under a word of its own so that no task gets them all, and one for each rare word.
+            row, owner = batch.column("row"), pa.array(np.searchsorted(offsets, rare, "right") - 1)
+            names = ["row", "word", "doc_id", "n_words", "log_likelihood"]
+            own = pa.array(mix(row.to_numpy().view(np.uint64)).view(np.int64))
+            yield pa.RecordBatch.from_arrays([row, own, batch.column("doc_id"), pa.array(np.diff(offsets).astype(np.int64)), pa.array(np.diff(total[offsets]))], names)
+            none = [pa.nulls(len(rare), kind) for kind in (pa.int64(), pa.int64(), pa.float64())]
+            yield pa.RecordBatch.from_arrays([row.take(owner), pa.array(words[rare].view(np.int64)), *none], names)
+
+    rows_in = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
+    parts = rows_in.mapInArrow(rows, "row bigint, word bigint, doc_id bigint, n_words bigint, log_likelihood double")
+    part = F.coalesce("log_likelihood", F.log("n"), F.lit(0.0))
+    scored = parts.join(words.where(~often), "word", "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.sum(part).alias("log_likelihood")).drop("row")
     return scored.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
 
 

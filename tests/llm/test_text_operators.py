@@ -215,6 +215,16 @@ def test_masked_model_prefers_the_order_it_saw(spark):
     assert (scores[2]["n_words"], scores[2]["log_likelihood"], scores[2]["per_word"]) == (0, 0, None)
 
 
+@pytest.mark.parametrize("frequent", [2, masked_lm.FREQUENT])
+def test_rare_words_score_less_than_frequent_ones_of_their_class(spark, frequent):
+    names = pa.array(["often", *(f"rare{k}" for k in range(20_000))])
+    classes = masked_lm.hashed_words(names)[0] % np.uint64(masked_lm.CLASSES)
+    rare = names[1 + int(np.flatnonzero(classes[1:] == classes[0])[0])].as_py()
+    docs = table(spark, [" ".join(["often"] * 999), "often", rare])
+    scores = by_id(masked_lm.score_texts(docs, masked_lm.WindowNetwork.new(), frequent=frequent))
+    assert scores[1]["log_likelihood"] - scores[2]["log_likelihood"] == pytest.approx(np.log(1000))
+
+
 def test_repeated_sentences_stay_at_their_first_place(spark):
     shared = "One sentence with rather more than eight words in it. To an."
     texts = ["Start here. " + shared, "Another start. " + shared + " The end of this text.", None, ""]
