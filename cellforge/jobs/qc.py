@@ -305,7 +305,7 @@ class DoubletRun:
         simp = sim_coords.select("dataset_id", F.concat(F.lit("sim:"), F.col("doublet").cast("string")).alias("point"),
                                  F.lit(True).alias("is_sim"), "coords")
         points = self.keep(obs.unionByName(simp))
-        return self.keep(D.neighbour_scores(points, self.seed))
+        return self.keep(D.neighbour_scores(points))
 
     def calls(self, threshold: float | None = None) -> tuple[DataFrame, DataFrame]:
         """(cell scores with calls, per-study threshold) ; a given threshold replaces the valley."""
