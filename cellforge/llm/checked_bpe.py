@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellforge.llm.common import documents, tokenizer_text
-from cellforge.llm.text_tokens import PLAIN, TextEncoder, TokenizerFile, byte_level
+from cellforge.llm.text_tokens import PLAIN, TextEncoder, TokenizerFile, byte_level, id_runs, ragged
 from cellforge.llm.words import slices
 
 _NEVER = np.int64(1) << 40
@@ -142,10 +142,12 @@ def checked_encoder(tokenizer: str) -> TextEncoder:
 
 
 @lru_cache(maxsize=1)
-def token_names(tokenizer: str) -> dict[int, str]:
-    """The text of each token id."""
+def token_names(tokenizer: str) -> tuple[np.ndarray, np.ndarray]:
+    """The names of all token ids in UTF-8, each with a blank after it, and their sizes in bytes."""
     data = TokenizerFile(tokenizer).data
-    return {i: t for t, i in data["model"]["vocab"].items()} | {t["id"]: t["content"] for t in data["added_tokens"]}
+    named = {i: t for t, i in data["model"]["vocab"].items()} | {t["id"]: t["content"] for t in data["added_tokens"]}
+    names = [f"{named.get(i, '')} ".encode() for i in range(max(named) + 1)]
+    return np.frombuffer(b"".join(names), np.uint8), np.fromiter(map(len, names), np.int64, len(names))
 
 
 def _with_ids(tokenizer: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,10 +159,14 @@ def _with_ids(tokenizer: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _with_text(tokenizer: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = token_names(tokenizer)
+    names, sizes = token_names(tokenizer)
     for batch in batches:
-        texts = [" ".join(map(names.__getitem__, np.frombuffer(ids or b"", np.uint32).tolist())) for ids in batch.column("ids").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+        ids, offsets = id_runs(batch.column("ids"))
+        data, ends = ragged(names, sizes, ids)
+        ends, full = ends[offsets], np.diff(offsets) > 0
+        data = np.delete(data, ends[1:][full] - 1)  # no blank after a text's last token
+        texts = pa.Array.from_buffers(pa.large_string(), len(full), [None, pa.py_buffer(ends - np.concatenate([[0], np.cumsum(full)])), pa.py_buffer(data)])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), texts.cast(pa.string())], ["doc_id", "ids", "text"])
 
 
 def encode(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -95,8 +95,18 @@ def ragged(flat: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> tuple[np.n
     return flat[np.repeat(starts[codes] - ends[:-1], counts) + np.arange(ends[-1])], ends
 
 
+def id_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The 32-bit ids that a column of bytes holds, one row after another, and the offsets of each row's ids."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
+    if not len(column):
+        return np.zeros(0, np.uint32), np.zeros(1, np.int64)
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    start, count = int(offsets[0]), int(offsets[-1] - offsets[0]) // 4
+    return np.frombuffer(column.buffers()[2] or b"", np.uint32, count, start if count else 0), (offsets - start) // 4
+
+
 class TextEncoder:
-    """Ids of texts from an encoder of words. Known words are kept between batches, up to ``most_known``."""
+    """Ids of texts from an encoder of words. Known words are kept between batches; beyond ``most_known`` only the last batch's, frequent ones among them."""
 
     def __init__(self, encode_words: Callable[[list[str]], list[bytes]], most_known: int = KNOWN_WORDS) -> None:
         self.encode_words, self.most_known = encode_words, most_known
@@ -112,13 +122,12 @@ class TextEncoder:
         cut = parts.is_valid()
         pieces = pa.concat_arrays([pc.if_else(cut, before, ""), pc.if_else(cut, core, whole), pc.if_else(cut, after, "")]).dictionary_encode()
         words, known = pieces.dictionary.to_pylist(), self.known
-        if len(known) > self.most_known:
-            known.clear()
-            known[""] = b""
         missing = [w for w in words if w not in known]
         if missing:
             known.update(zip(missing, self.encode_words(missing)))
         encoded = [known[w] for w in words]
+        if len(known) > self.most_known:
+            self.known = dict(zip(words, encoded))
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         flat, ends = ragged(np.frombuffer(b"".join(encoded), np.uint32), sizes, pieces.indices.to_numpy().reshape(3, -1).T.ravel())
         return flat, np.diff(ends[::3])
