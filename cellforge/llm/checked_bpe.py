@@ -34,7 +34,6 @@ class CheckedWords:
         self.added = {t["content"]: t["id"] for t in file.data["added_tokens"]}
         self.longest = max(map(len, self.vocab))
         merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
-        self.ranks = {pair: rank for rank, pair in enumerate(merges)}
         size = max(self.vocab.values()) + 1
         halves = np.full((size, 2), -1, np.int64)
         born = np.full(size, -1, np.int64)
@@ -45,7 +44,17 @@ class CheckedWords:
         self.first_edge, self.last_edge = self._edges(halves[:, 0], born), self._edges(halves[:, 1], born)
         keys = left * size + right
         order = np.argsort(keys)
-        self.keys, self.key_ranks = keys[order], order
+        self.keys, self.key_ranks, self.made = keys[order], order, made
+        letters = sorted(set("".join(self.vocab)))
+        self.inner, self.final = (np.full(max(map(ord, letters)) + 1, -1, np.int64) for _ in range(2))
+        for letter in letters:
+            self.inner[ord(letter)], self.final[ord(letter)] = self.vocab.get(letter, -1), self.vocab.get(letter + self.end, -1)
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """When each pair of tokens merges, or never."""
+        key = left * self.size + right
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return np.where(self.keys[at] == key, self.key_ranks[at], _NEVER)
 
     @staticmethod
     def _edges(half: np.ndarray, born: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -70,9 +79,7 @@ class CheckedWords:
                 both = np.flatnonzero((a >= 0) & (b >= 0) & good)
                 if not len(both):
                     break
-                key = a[both] * self.size + b[both]
-                at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-                rank = np.where(self.keys[at] == key, self.key_ranks[at], _NEVER)
+                rank = self._ranks(a[both], b[both])
                 # Equal merges run from the left, so a tie is lost against the left token and won against the right one.
                 good[both[(rank < a_until[both]) & (rank <= b_until[both]) & (rank < _NEVER)]] = False
         return good
@@ -91,24 +98,34 @@ class CheckedWords:
             out.append(token)
             at = upto
 
-    def merged(self, word: str) -> list[int]:
-        """The exact encoding: the earliest merge first, from the left."""
-        parts = [*word[:-1], word[-1] + self.end]
-        while len(parts) > 1:
-            ranks = [self.ranks.get(pair, _NEVER) for pair in zip(parts, parts[1:])]
-            best = min(ranks)
-            if best == _NEVER:
-                break
-            out, k = [], 0
-            while k < len(parts):
-                if k < len(ranks) and ranks[k] == best:
-                    out.append(parts[k] + parts[k + 1])
-                    k += 2
-                else:
-                    out.append(parts[k])
-                    k += 1
-            parts = out
-        return [self.vocab[p] for p in parts]
+    def merged(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The exact encodings, one after another, and their sizes: in every word the earliest merge first, from the left."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        letters, ends = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32), np.cumsum(sizes)
+        tokens, owner = self.inner[letters], np.repeat(np.arange(len(words)), sizes)
+        tokens[ends - 1] = self.final[letters[ends - 1]]
+        ranks = np.append(self._ranks(tokens[:-1], tokens[1:]), _NEVER)
+        ranks[ends - 1] = _NEVER
+        done = []
+        while len(tokens):
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            best = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(owner)))
+            over = best == _NEVER
+            if over.any():
+                done.append((owner[over], tokens[over]))
+                tokens, owner, ranks, best = (values[~over] for values in (tokens, owner, ranks, best))
+            # In a run like "aaa" every second pair merges.
+            hit, at = ranks == best, np.arange(len(tokens))
+            before = np.concatenate([[False], hit])[:-1]
+            hit &= (at - np.maximum.accumulate(np.where(hit & ~before, at, 0))) % 2 == 0
+            tokens[hit] = self.made[ranks[hit]]
+            kept = ~np.concatenate([[False], hit])[:-1]
+            tokens, owner, ranks, hit = (values[kept] for values in (tokens, owner, ranks, hit))
+            again = np.flatnonzero(hit | np.append(hit, False)[1:])
+            after = np.minimum(again + 1, len(tokens) - 1)
+            ranks[again] = np.where((after > again) & (owner[after] == owner[again]), self._ranks(tokens[again], tokens[after]), _NEVER)
+        owner, tokens = (np.concatenate(values) for values in zip(*done))
+        return tokens[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(words))
 
     def _split(self, word: str) -> list[str | int]:
         """Byte-level words of a run without blanks, and ids of special tokens in it."""
@@ -129,8 +146,11 @@ class CheckedWords:
         owner = np.repeat(np.arange(len(guesses)), sizes)
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         bad = inner[~self.compatible(flat[inner], flat[inner + 1])]
-        for k in np.unique(owner[bad]):
-            guesses[k] = self.merged(distinct[k])
+        wrong = np.unique(owner[bad])
+        if len(wrong):
+            tokens, counts = self.merged([distinct[k] for k in wrong])
+            for k, found in zip(wrong, np.split(tokens, np.cumsum(counts)[:-1])):
+                guesses[k] = found.tolist()
         ids = dict(zip(distinct, guesses))
         return [array("I", (t for p in parts for t in (ids[p] if isinstance(p, str) else (p,)))).tobytes() for parts in split]
 
