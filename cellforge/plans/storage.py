@@ -59,6 +59,13 @@ def fresh_work_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(ensure_checkpoint_dir(spark), label, uuid.uuid4().hex)
 
 
+def write_report(df: DataFrame, name: str, out_dir: str | None = None) -> str:
+    """Store what a job sets aside in a new folder and return its path."""
+    path = os.path.join(out_dir, name, uuid.uuid4().hex) if out_dir else fresh_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return path
+
+
 REJECT_SCHEMA = "dataset_id string, stage string, reason string"
 
 
