@@ -1,11 +1,15 @@
 """Removal of multi-line passages that other documents hold already.
 
-Every few neighbouring lines are hashed together, at every line, so a passage is found wherever it begins and ends. Sequences
-of lines that repeat anywhere in the collection stay in one place only.
+Texts are cut into chunks of lines where a rolling hash over the hashes of their lines says so. A boundary depends on the lines
+before it only, so an inserted line shifts no boundary but its neighbours. Chunks with hashes that occur several times are then
+compared byte by byte, and repeats are removed. A passage rarely begins and ends at boundaries, and a short one may hold no whole
+chunk. So next to removed chunks, and wherever none was found, every few neighbouring lines are compared in the same way.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -13,18 +17,51 @@ from pyspark.sql.window import Window
 from cellforge.llm.common import documents
 from cellforge.session import stage_table
 
-
-def _sequences(lines: Column, size: int) -> Column:
-    """The first line and two hashes of each ``size`` neighbouring lines that are not all blank."""
-
-    def hashed(keys: Column) -> Column:
-        part = lambda i: F.slice(keys, i + 1, size)
-        starts = F.filter(F.sequence(F.lit(0), F.size(keys) - size), lambda i: F.exists(part(i), lambda key: key["filled"]))
-        return F.transform(starts, lambda i: F.struct(i.alias("first"), F.xxhash64(part(i)).alias("hash"), F.xxhash64(F.lit(1), part(i)).alias("check")))
-
-    keys = F.transform(lines, lambda line: F.struct(
-        F.xxhash64(line).alias("hash"), F.xxhash64(F.lit(1), line).alias("check"), (F.trim(line) != "").alias("filled")))
-    return F.flatten(F.transform(F.array(keys), hashed))  # an array of one binds a value that is used several times
+CHUNK_LINES = 4  # lines of a chunk on average
+ROLLING_LINES = 2  # lines that decide on the boundary after them
+
+
+def _chunks(hashes: Column) -> Column:
+    """Where content-defined chunks begin and how many lines they have."""
+    rolling = lambda i: F.xxhash64(F.slice(hashes, F.greatest(i - ROLLING_LINES, F.lit(0)) + 1, F.least(i, F.lit(ROLLING_LINES))))
+    inner = F.filter(F.sequence(F.lit(0), F.size(hashes)), lambda i: (i == 0) | (i == F.size(hashes)) | (F.pmod(rolling(i), F.lit(CHUNK_LINES)) == 0))
+    ends = lambda begins: F.zip_with(begins, F.slice(begins, 2, F.size(begins)), lambda b, e: F.struct(b.alias("first"), (e - b).alias("size")))
+    return F.flatten(F.transform(F.array(inner), ends))  # an array of one binds a value that is used several times
+
+
+def _sequences(hashes: Column, removed: Column, size: int) -> Column:
+    """Each ``size`` neighbouring lines, but for those wholly inside the sorted ranges ``removed``."""
+    begin = lambda k: F.greatest(F.coalesce(F.get(removed, k - 1)["last"] + 2 - size, F.lit(0)), F.lit(0))
+    end = lambda k: F.least(F.coalesce(F.get(removed, k)["first"] - 1, F.size(hashes)), F.size(hashes) - size)
+    gap = lambda k: F.when(begin(k) <= end(k), F.sequence(begin(k), end(k))).otherwise(F.array().cast("array<int>"))
+    starts = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.size(removed)), gap)))
+    return F.transform(starts, lambda i: F.struct(i.alias("first"), F.lit(size).alias("size")))
+
+
+def _repeats(rows: DataFrame, pieces: Column, min_lines: int) -> DataFrame:
+    """Ranges (doc, first, last) of the ``pieces`` of documents (doc, lines, hashes, filled) whose bytes an earlier place holds."""
+    wanted = F.filter(pieces, lambda p: (p["size"] >= min_lines) & F.exists(F.slice("filled", p["first"] + 1, p["size"]), lambda filled: filled))
+    hashed = F.transform(wanted, lambda p: F.struct(p["first"].alias("first"), p["size"].alias("size"), F.xxhash64(F.slice("hashes", p["first"] + 1, p["size"])).alias("hash")))
+    places = stage_table(rows.select("doc", F.explode(hashed).alias("p")).select("doc", "p.*"))
+    shared = places.groupBy("hash").count().where("count > 1")
+    found = places.join(shared, "hash", "left_semi").groupBy("doc").agg(F.collect_list(F.struct("first", "size")).alias("found"))
+    texts = stage_table(rows.join(found, "doc").select("doc", "lines", F.explode("found").alias("p")).select(
+        "doc", "p.*", F.array_join(F.slice("lines", F.col("p.first") + 1, F.col("p.size")), "\n").alias("bytes")))
+    keepers = texts.groupBy("bytes").agg(F.min(F.struct("doc", "first")).alias("keeper"), F.count("*").alias("n")).where("n > 1")
+    later = (F.col("doc") != F.col("keeper.doc")) | (F.col("first") >= F.col("keeper.first") + F.col("size"))
+    return texts.join(keepers, "bytes").where(later).select("doc", "first", (F.col("first") + F.col("size") - 1).alias("last"))
+
+
+def _merged(ranges: DataFrame) -> DataFrame:
+    """Rows (doc, removed): each document's ranges in order, those that overlap or touch as one."""
+    in_order = Window.partitionBy("doc").orderBy("first", "last")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    whole = (
+        ranges.withColumn("apart", F.coalesce(F.col("first") > reached + 1, F.lit(True)))
+        .withColumn("range", F.count_if("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc", "range").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    )
+    return stage_table(whole.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("removed")))
 
 
 def _without(lines: Column, removed: Column) -> Column:
@@ -34,46 +71,39 @@ def _without(lines: Column, removed: Column) -> Column:
     return F.flatten(F.transform(F.sequence(F.lit(0), F.size(removed)), lambda k: F.slice(lines, begin(k) + 1, end(k) - begin(k))))
 
 
-def repeated_ranges(docs: DataFrame, id_column: str, text_column: str, min_lines: int) -> DataFrame:
-    """Rows (doc_id, removed): the sorted line ranges that each document holds in common with a place that keeps them."""
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    places = (
-        rows.where("doc_id is not null and text is not null").select("doc_id", F.split("text", "\n", -1).alias("lines"))
-        .where(F.size("lines") >= min_lines)
-        .select("doc_id", F.explode(_sequences(F.col("lines"), min_lines)).alias("s")).select("doc_id", "s.*")
-    )
-    places = stage_table(places)
-    repeated = places.groupBy("hash", "check").agg(F.count("*").alias("n"), F.min("doc_id").alias("keeper")).where("n > 1").drop("n")
-    in_document = Window.partitionBy("doc_id", "hash", "check")
-    later = (
-        places.join(repeated, ["hash", "check"]).withColumn("start", F.min("first").over(in_document))
-        .where((F.col("doc_id") != F.col("keeper")) | (F.col("first") >= F.col("start") + min_lines))
-        .select("doc_id", "first").distinct()
-    )
-    # Sequences that overlap or touch make one range.
-    by_line = Window.partitionBy("doc_id").orderBy("first")
-    apart = F.coalesce(F.col("first") - F.lag("first").over(by_line) > min_lines, F.lit(True))
-    ranges = later.withColumn("apart", apart).withColumn("range", F.count_if("apart").over(by_line)).groupBy("doc_id", "range").agg(
-        F.min("first").alias("first"), (F.max("first") + min_lines - 1).alias("last"))
-    return stage_table(ranges.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("removed")))
+def _document(id_column: str, text_column: str) -> Column:
+    """What tells documents apart: the id and, as ids may repeat, a hash of the text."""
+    return F.when(F.col(id_column).isNotNull(), F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version")))
+
+
+def repeated_ranges(docs: DataFrame, id_column: str, text_column: str, min_lines: int, line_hash: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
+    """Rows (doc, removed): the sorted line ranges that each document holds in common with a place that keeps them."""
+    lines = docs.select(_document(id_column, text_column).alias("doc"), F.split(text_column, "\n", -1).alias("lines")).where(F.col("doc").isNotNull() & (F.size("lines") >= min_lines))
+    rows = lines.select("doc", "lines", F.transform("lines", lambda line: line_hash(line)).alias("hashes"), F.transform("lines", lambda line: F.trim(line) != "").alias("filled"))
+    chunks = _merged(_repeats(rows, _chunks(F.col("hashes")), min_lines))
+    rest = rows.join(chunks, "doc", "left").withColumn("removed", F.coalesce("removed", F.array().cast(chunks.schema["removed"].dataType)))
+    edges = _repeats(rest, _sequences(F.col("hashes"), F.col("removed"), min_lines), min_lines)
+    return _merged(chunks.select("doc", F.explode("removed").alias("r")).select("doc", "r.*").unionByName(edges))
 
 
-def drop_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_lines: int = 2) -> DataFrame:
+def drop_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_lines: int = 2,
+                         line_hash: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
     """Return all columns of the documents, with repeated chunks cut from the text, and n_lines before and n_removed.
 
-    Every ``min_lines`` neighbouring lines that occur earlier, with equal bytes, are cut, so a longer chunk goes as a whole. The
+    Every ``min_lines`` neighbouring lines that occur earlier, with equal bytes, are cut, so a longer passage goes as a whole. The
     first place in the document with the smallest id stays; within one document, only places that do not overlap the first
-    one count as repeats. Lines are compared by two 64-bit hashes. Blank lines alone are no chunk. A null text stays null,
-    with no lines; an empty text has one empty line and stays. Rows without an id stay as they are. Rows that repeat an id lose
-    the same line ranges. Other columns pass through, except that n_lines and n_removed are replaced; an empty table gives no rows.
+    one count as repeats. Hashes of lines, by ``line_hash``, only find candidates. Blank lines alone are no chunk. A null text
+    stays null, with no lines; an empty text has one empty line and stays. Rows without an id stay as they are. Rows that repeat
+    an id and a text lose the same lines; those that share only the id count as documents of their own. Other columns pass
+    through, except that n_lines and n_removed are replaced; an empty table gives no rows.
     """
-    removed = repeated_ranges(docs, id_column, text_column, min_lines)
+    removed = repeated_ranges(docs, id_column, text_column, min_lines, line_hash)
     text, ranges = F.col(f"row.`{text_column}`"), F.col("removed")
     lines = F.split(text, "\n", -1)
     cleaned = F.when(ranges.isNull(), text).otherwise(F.array_join(_without(lines, ranges), "\n"))
     taken = F.coalesce(F.aggregate(ranges, F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1), F.lit(0))
     kept = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    return docs.select(F.col(id_column).alias("doc_id"), F.struct("*").alias("row")).join(removed, "doc_id", "left").select(
+    return docs.select(_document(id_column, text_column).alias("doc"), F.struct("*").alias("row")).join(removed, "doc", "left").select(
         *((cleaned if c == text_column else F.col(f"row.`{c}`")).alias(c) for c in kept),
         F.when(text.isNull(), 0).otherwise(F.size(lines)).alias("n_lines"), taken.alias("n_removed"),
     )
