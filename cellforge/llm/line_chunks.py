@@ -29,27 +29,24 @@ def _chunks(hashes: Column) -> Column:
     return F.flatten(F.transform(F.array(inner), ends))  # an array of one binds a value that is used several times
 
 
-def _sequences(hashes: Column, removed: Column, size: int) -> Column:
-    """Each ``size`` neighbouring lines, but for those wholly inside the sorted ranges ``removed``."""
-    begin = lambda k: F.greatest(F.coalesce(F.get(removed, k - 1)["last"] + 2 - size, F.lit(0)), F.lit(0))
-    end = lambda k: F.least(F.coalesce(F.get(removed, k)["first"] - 1, F.size(hashes)), F.size(hashes) - size)
-    gap = lambda k: F.when(begin(k) <= end(k), F.sequence(begin(k), end(k))).otherwise(F.array().cast("array<int>"))
-    starts = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.size(removed)), gap)))
-    return F.transform(starts, lambda i: F.struct(i.alias("first"), F.lit(size).alias("size")))
-
-
-def _repeats(rows: DataFrame, pieces: Column, min_lines: int) -> DataFrame:
-    """Ranges (doc, first, last) of the ``pieces`` of documents (doc, lines, hashes, filled) whose bytes an earlier place holds."""
-    wanted = F.filter(pieces, lambda p: (p["size"] >= min_lines) & F.exists(F.slice("filled", p["first"] + 1, p["size"]), lambda filled: filled))
-    hashed = F.transform(wanted, lambda p: F.struct(p["first"].alias("first"), p["size"].alias("size"), F.xxhash64(F.slice("hashes", p["first"] + 1, p["size"])).alias("hash")))
-    places = stage_table(rows.select("doc", F.explode(hashed).alias("p")).select("doc", "p.*"))
-    shared = places.groupBy("hash").count().where("count > 1")
-    found = places.join(shared, "hash", "left_semi").groupBy("doc").agg(F.collect_list(F.struct("first", "size")).alias("found"))
-    texts = stage_table(rows.join(found, "doc").select("doc", "lines", F.explode("found").alias("p")).select(
+def _places(lines: DataFrame, min_lines: int, line_hash: Callable[[Column], Column]) -> DataFrame:
+    """Rows (doc, first, size, hash): all chunks of more than ``min_lines`` lines and each ``min_lines`` neighbouring lines, unless all blank."""
+    hashed = lines.select("doc", F.transform("lines", lambda line: line_hash(line)).alias("hashes"), F.transform("lines", lambda line: F.trim(line) != "").alias("filled"))
+    each = F.transform(F.sequence(F.lit(0), F.size("hashes") - min_lines), lambda i: F.struct(i.alias("first"), F.lit(min_lines).alias("size")))
+    pieces = F.concat(F.filter(_chunks(F.col("hashes")), lambda p: p["size"] > min_lines), each)
+    filled = F.filter(pieces, lambda p: F.exists(F.slice("filled", p["first"] + 1, p["size"]), lambda is_filled: is_filled))
+    return hashed.select("doc", F.explode(F.transform(filled, lambda p: F.struct(
+        p["first"].alias("first"), p["size"].alias("size"), F.xxhash64(F.slice("hashes", p["first"] + 1, p["size"])).alias("hash")))).alias("p")).select("doc", "p.*")
+
+
+def _compared(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """The places, and whether an earlier place holds the same bytes (``repeated``)."""
+    found = places.groupBy("doc").agg(F.collect_list(F.struct("first", "size", "later")).alias("found")).hint("merge")  # grows with the documents
+    texts = stage_table(lines.join(found, "doc").select("doc", "lines", F.explode("found").alias("p")).select(
         "doc", "p.*", F.array_join(F.slice("lines", F.col("p.first") + 1, F.col("p.size")), "\n").alias("bytes")))
     keepers = texts.groupBy("bytes").agg(F.min(F.struct("doc", "first")).alias("keeper"), F.count("*").alias("n")).where("n > 1")
-    later = (F.col("doc") != F.col("keeper.doc")) | (F.col("first") >= F.col("keeper.first") + F.col("size"))
-    return texts.join(keepers, "bytes").where(later).select("doc", "first", (F.col("first") + F.col("size") - 1).alias("last"))
+    apart = (F.col("doc") != F.col("keeper.doc")) | (F.col("first") >= F.col("keeper.first") + F.col("size"))
+    return stage_table(texts.join(keepers, "bytes", "left").select("doc", "first", "size", "later", F.coalesce(apart, F.lit(False)).alias("repeated")))
 
 
 def _merged(ranges: DataFrame) -> DataFrame:
@@ -79,11 +76,17 @@ def _document(id_column: str, text_column: str) -> Column:
 def repeated_ranges(docs: DataFrame, id_column: str, text_column: str, min_lines: int, line_hash: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
     """Rows (doc, removed): the sorted line ranges that each document holds in common with a place that keeps them."""
     lines = docs.select(_document(id_column, text_column).alias("doc"), F.split(text_column, "\n", -1).alias("lines")).where(F.col("doc").isNotNull() & (F.size("lines") >= min_lines))
-    rows = lines.select("doc", "lines", F.transform("lines", lambda line: line_hash(line)).alias("hashes"), F.transform("lines", lambda line: F.trim(line) != "").alias("filled"))
-    chunks = _merged(_repeats(rows, _chunks(F.col("hashes")), min_lines))
-    rest = rows.join(chunks, "doc", "left").withColumn("removed", F.coalesce("removed", F.array().cast(chunks.schema["removed"].dataType)))
-    edges = _repeats(rest, _sequences(F.col("hashes"), F.col("removed"), min_lines), min_lines)
-    return _merged(chunks.select("doc", F.explode("removed").alias("r")).select("doc", "r.*").unionByName(edges))
+    places = stage_table(_places(lines, min_lines, line_hash))
+    shared = places.groupBy("hash", "size").agg(F.min(F.struct("doc", "first")).alias("keeper"), F.count("*").alias("n")).where("n > 1")
+    found = places.join(shared.hint("merge"), ["hash", "size"]).select("doc", "first", "size", (F.struct("doc", "first") != F.col("keeper")).alias("later"))
+    # Lines inside a chunk that is going to be removed need no comparison of their own.
+    chunk_end = F.max(F.when(F.col("later") & (F.col("size") > min_lines), F.col("first") + F.col("size"))).over(Window.partitionBy("doc").orderBy("first"))
+    outside = found.withColumn("chunk_end", chunk_end).where((F.col("size") > min_lines) | F.col("chunk_end").isNull() | (F.col("chunk_end") < F.col("first") + F.col("size")))
+    compared = _compared(lines, outside)
+    if not compared.where((F.col("size") > min_lines) & F.col("later") & ~F.col("repeated")).isEmpty():
+        # Different chunks had equal hashes, so lines inside them have to be compared after all.
+        compared = _compared(lines, found.where(F.col("size") == min_lines))
+    return _merged(compared.where("repeated").select("doc", "first", (F.col("first") + F.col("size") - 1).alias("last")))
 
 
 def drop_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_lines: int = 2,
@@ -103,7 +106,7 @@ def drop_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column
     cleaned = F.when(ranges.isNull(), text).otherwise(F.array_join(_without(lines, ranges), "\n"))
     taken = F.coalesce(F.aggregate(ranges, F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1), F.lit(0))
     kept = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    return docs.select(_document(id_column, text_column).alias("doc"), F.struct("*").alias("row")).join(removed, "doc", "left").select(
+    return docs.select(_document(id_column, text_column).alias("doc"), F.struct("*").alias("row")).join(removed.hint("merge"), "doc", "left").select(
         *((cleaned if c == text_column else F.col(f"row.`{c}`")).alias(c) for c in kept),
         F.when(text.isNull(), 0).otherwise(F.size(lines)).alias("n_lines"), taken.alias("n_removed"),
     )
