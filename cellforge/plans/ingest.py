@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellforge.operators import matrix as M
-from cellforge.plans.storage import write_partitioned, write_rejects
+from cellforge.plans.storage import StudyStore
 from cellforge.sources.tables import RawTables
 
 
@@ -59,8 +57,9 @@ def ingest_studies(spark: SparkSession, base_dir: str, out_dir: str | None = Non
                    requested: list[str] | None = None) -> DataFrame:
     """Ingest requested studies; with ``out_dir``, store counts, cells and genes partitioned by study.
 
-    Stored tables are replaced per study (dynamic partition overwrite), so a
-    second run or a resumed run leaves the same tables as one run. Metadata is
+    The stored tables of all requested studies are replaced in one step, so a
+    second run or a resumed run leaves the same tables as one run, and a study
+    that is rejected now keeps no rows of an earlier run. Metadata is
     attached only to studies whose every metadata cell name is one of their cells.
     """
     t = RawTables(spark, base_dir)
@@ -84,11 +83,9 @@ def ingest_studies(spark: SparkSession, base_dir: str, out_dir: str | None = Non
         "dataset_id", "sample_id", F.col("cell_index").alias("line_no"), "barcode", "cell_id", "attrs")
     genes = M.feature_lines(t.features).join(F.broadcast(ok), "dataset_id", "left_semi").select(
         "dataset_id", F.col("gene_index").alias("line_no"), "feature_id", "symbol", "feature_type", "gene_name")
-    write_partitioned(genes, os.path.join(out_dir, "genes"))
-    write_partitioned(cells, os.path.join(out_dir, "cells"))
-    write_partitioned(counts, os.path.join(out_dir, "counts"))
-    write_rejects(status.where(F.col("status") == "rejected").select(
-        F.col("source_id").alias("dataset_id"), F.lit("ingest").alias("stage"), "reason"), out_dir)
+    rejects = status.where(F.col("status") == "rejected").select(F.col("source_id").alias("dataset_id"), "reason")
+    StudyStore(spark, out_dir).replace({"genes": genes, "cells": cells, "counts": counts, "rejects": rejects},
+                                       status.select(F.col("source_id").alias("dataset_id")))
     return status
 
 
@@ -101,19 +98,19 @@ class StoredTables(RawTables):
 
     def __init__(self, spark: SparkSession, base_dir: str, ingest_dir: str):
         super().__init__(spark, base_dir)
-        self.ingest_dir = ingest_dir
+        self.store = StudyStore(spark, ingest_dir)
 
     @property
     def entries(self) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(self.ingest_dir, "counts")).select(
+        return self.store.read("counts").select(
             "dataset_id", "sample_id", "layer", "gene_index", "cell_index", "value")
 
     @property
     def barcodes(self) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(self.ingest_dir, "cells")).select(
+        return self.store.read("cells").select(
             "dataset_id", "sample_id", "line_no", "barcode", F.lit(None).cast("string").alias("extra"))
 
     @property
     def features(self) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(self.ingest_dir, "genes")).select(
+        return self.store.read("genes").select(
             "dataset_id", "line_no", "feature_id", "symbol", "feature_type")

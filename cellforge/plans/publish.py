@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cellforge.jobs.qc import QC_COLUMNS
 from cellforge.operators import curate as CU
 from cellforge.operators.qc import QcChain
-from cellforge.plans.storage import append, read_or_none, write_partitioned
+from cellforge.plans.storage import StudyStore, append, read_or_none
 from cellforge.sources.tables import RawTables
 
 ARTIFACT_SCHEMA = ("artifact_id string, dataset_id string, description string, species string, n_cells bigint, "
@@ -56,9 +56,10 @@ def publish_registry(spark: SparkSession, base_dir: str, registry_dir: str | Non
     if registry_dir is None:
         return arts
     arts = arts.persist()
-    write_partitioned(chain.cells.select(*QC_COLUMNS), os.path.join(registry_dir, "data", "cells"))
-    write_partitioned(chain.kept_genes_mt.select("dataset_id", "line_no", "ensembl_id", "mt"),
-                      os.path.join(registry_dir, "data", "genes"))
+    StudyStore(spark, os.path.join(registry_dir, "data")).replace({
+        "cells": chain.cells.select(*QC_COLUMNS),
+        "genes": chain.kept_genes_mt.select("dataset_id", "line_no", "ensembl_id", "mt"),
+    }, chain.layer_choice)
     art_path = os.path.join(registry_dir, "artifacts")
     known = read_or_none(spark, art_path)
     new = arts if known is None else arts.join(known.select("artifact_id"), "artifact_id", "left_anti")

@@ -1,9 +1,4 @@
-"""Idempotent Parquet storage of per-study tables.
-
-Tables are partitioned by ``dataset_id`` and written with dynamic partition
-overwrite, so a re-run (or a resumed run) replaces exactly the partitions of
-the studies it processed and leaves the others untouched.
-"""
+"""Parquet storage of per-study tables that a run replaces as a whole."""
 
 from __future__ import annotations
 
@@ -22,15 +17,61 @@ STUDY_FILES = 16
 
 
 def write_partitioned(df: DataFrame, path: str, key: str = "dataset_id") -> None:
-    """Replace the partitions of the studies present in ``df``; others stay as they are.
+    """Write ``df`` to a new folder, partitioned by study.
 
     Rows are clustered by study and by a share of its rows before writing, so each study is written by up to
     ``STUDY_FILES`` tasks: no task writes a whole large study, and not every task writes every study.
     """
     plain = [f.name for f in df.schema if isinstance(f.dataType, AtomicType) and f.name != key]
     share = F.pmod(F.xxhash64(*plain), F.lit(STUDY_FILES)) if plain else F.lit(0)
-    (df.repartition(F.col(key), share).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(key).parquet(path))
+    df.repartition(F.col(key), share).write.partitionBy(key).parquet(path)
+
+
+class StudyStore:
+    """Tables of studies under one folder. A run replaces all tables of the studies that it processed in one step.
+
+    Each run writes its rows to new folders (``<table>/version=...``). Then one small table in ``manifest`` tells which version
+    holds each study; readers use the last manifest that was written to its end. So they see all of a run or nothing of it, and a
+    processed study without rows is empty. Two runs that end at once can't both write the next manifest: the second one fails.
+    Older versions stay on disk.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def _manifests(self, whole: bool) -> list[int]:
+        """Numbers of the manifests, or of those that were written to their end."""
+        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, "manifest", "*", *(["_SUCCESS"] if whole else [])))
+        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+        paths = [status.getPath().getParent() if whole else status.getPath() for status in found]
+        return [int(path.getName()) for path in paths]
+
+    def studies(self) -> DataFrame | None:
+        """Rows (dataset_id, version), or None before the first run."""
+        whole = self._manifests(whole=True)
+        return self.spark.read.parquet(os.path.join(self.root, "manifest", str(max(whole)))) if whole else None
+
+    def replace(self, tables: dict[str, DataFrame], studies: DataFrame) -> None:
+        """Store ``tables`` as all that there is of ``studies`` (their ``dataset_id``); other studies stay as they are."""
+        version, before = f"v{uuid.uuid4().hex}", self.studies()
+        for name, table in tables.items():
+            write_partitioned(table, os.path.join(self.root, name, f"version={version}"))
+        now = studies.select("dataset_id").distinct().withColumn("version", F.lit(version))
+        if before is not None:
+            now = now.unionByName(before.join(now.select("dataset_id"), "dataset_id", "left_anti"))
+        now.coalesce(1).write.parquet(os.path.join(self.root, "manifest", str(max(self._manifests(whole=False), default=0) + 1)))
+
+    def read(self, table: str) -> DataFrame | None:
+        """The current rows of a table, or None when no study ever had any."""
+        studies, folder = self.studies(), os.path.join(self.root, table)
+        if studies is None or not exists(self.spark, folder):
+            return None
+        try:
+            stored = self.spark.read.parquet(folder)
+        except AnalysisException:
+            return None
+        versions = [row["version"] for row in studies.select("version").distinct().collect()]  # no more than there were runs
+        return stored.where(F.col("version").isin(versions)).join(F.broadcast(studies), ["dataset_id", "version"], "left_semi").drop("version")
 
 
 def append(df: DataFrame, path: str) -> None:
@@ -64,12 +105,3 @@ def write_report(df: DataFrame, name: str, out_dir: str | None = None) -> str:
     path = os.path.join(out_dir, name, uuid.uuid4().hex) if out_dir else fresh_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return path
-
-
-REJECT_SCHEMA = "dataset_id string, stage string, reason string"
-
-
-def write_rejects(df: DataFrame, root: str) -> None:
-    """Store rejects rows (dataset_id, stage, reason) under ``root``; a re-run replaces a study's rows of the same stage."""
-    (df.select("dataset_id", "stage", "reason").distinct().coalesce(1).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("stage", "dataset_id").parquet(os.path.join(root, "rejects")))

@@ -4,6 +4,7 @@ from cellforge.jobs.landing import retry_worklist
 from cellforge.plans.ingest import ingest_studies
 from cellforge.plans.publish import publish_registry
 from cellforge.plans.run import run_studies
+from cellforge.plans.storage import StudyStore
 from cellforge.streaming.landing_status import start_landing_status_stream
 from compare import rows_of
 
@@ -11,9 +12,10 @@ from compare import rows_of
 def test_ingest_twice_leaves_same_tables(spark, sf0001, tmp_path):
     out = str(tmp_path / "ingest")
     first = ingest_studies(spark, sf0001, out).collect()
-    n1 = {t: spark.read.parquet(f"{out}/{t}").count() for t in ["counts", "cells", "genes"]}
+    store = StudyStore(spark, out)
+    n1 = {t: store.read(t).count() for t in ["counts", "cells", "genes"]}
     second = ingest_studies(spark, sf0001, out).collect()
-    n2 = {t: spark.read.parquet(f"{out}/{t}").count() for t in ["counts", "cells", "genes"]}
+    n2 = {t: store.read(t).count() for t in ["counts", "cells", "genes"]}
     assert sorted(first) == sorted(second) and n1 == n2
 
 

@@ -2,13 +2,14 @@
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from cellforge.operators.doublets import valley_threshold
 from cellforge.operators.files import find_object_files
 from cellforge.operators.matrix import _number_text
 from cellforge.operators.samples import resolve_runs
-from cellforge.plans.storage import fresh_work_dir, write_partitioned, write_rejects
+from cellforge.plans.storage import StudyStore, fresh_work_dir, write_partitioned
 from cellforge.sources.files import spread_files
 from cellforge.sources.tables import SCHEMAS
 
@@ -41,10 +42,11 @@ def test_numbers_have_no_exponent(spark):
 
 def test_a_second_run_repeats_no_rejects_and_spreads_a_study(spark):
     folder = fresh_work_dir(spark, "stored")
-    rejects = spark.createDataFrame([("GSE1", "ingest", "no files")], "dataset_id string, stage string, reason string")
-    write_rejects(rejects, folder)
-    write_rejects(rejects, folder)
-    assert spark.read.parquet(f"{folder}/rejects").count() == 1
+    rejects = spark.createDataFrame([("GSE1", "no files")], "dataset_id string, reason string")
+    store = StudyStore(spark, folder)
+    store.replace({"rejects": rejects}, rejects)
+    store.replace({"rejects": rejects}, rejects)
+    assert store.read("rejects").count() == 1
     cells = spark.range(1000).select(F.lit("GSE1").alias("dataset_id"), "id")
     merge = "spark.sql.adaptive.coalescePartitions.enabled"  # merges partitions as small as these
     spark.conf.set(merge, "false")
@@ -69,3 +71,19 @@ def test_a_small_bump_is_no_valley(spark):
     scores = spark.createDataFrame([("one", s) for s in bump] + [("two", s) for s in two], "dataset_id string, doublet_score double").withColumn("is_sim", F.lit(True))
     found = {r["dataset_id"]: r["threshold"] for r in valley_threshold(scores).collect()}
     assert found["one"] is None and 0.2 < found["two"] < 0.8
+
+
+def test_a_run_replaces_its_studies_and_no_others(spark):
+    store = StudyStore(spark, fresh_work_dir(spark, "stored"))
+    table = lambda *rows: spark.createDataFrame(rows, "dataset_id string, n int")
+    read = lambda: sorted(tuple(r) for r in store.read("cells").select("dataset_id", "n").collect())
+    assert store.read("cells") is None
+    store.replace({"cells": table(("A", 1), ("A", 2), ("B", 3))}, table(("A", 0), ("B", 0)))
+    store.replace({"cells": table(("C", 4))}, table(("A", 0), ("C", 0)))  # A has no rows now
+    assert read() == [("B", 3), ("C", 4)]
+    broken = table(("B", 5), ("C", 6)).withColumn("n", F.when(F.col("n") == 6, F.raise_error(F.lit("made-up failure")).cast("int")).otherwise(F.col("n")))
+    with pytest.raises(Exception, match="made-up failure"):
+        store.replace({"cells": broken}, table(("B", 0), ("C", 0)))
+    assert read() == [("B", 3), ("C", 4)]
+    store.replace({"cells": table(("B", 7))}, table(("B", 0), ("C", 0)))
+    assert read() == [("B", 7)]
