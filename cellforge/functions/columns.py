@@ -47,8 +47,8 @@ def cell_id(sample: str | Column = "sample_id", barcode: str | Column = "barcode
 
 
 def count_of(v: str | Column) -> Column:
-    """Round a finite stored value to an integer count."""
-    return F.round(col(v)).cast("bigint")
+    """Round a finite stored value to an integer count; null for others, which a filter pushed below their removal may still see."""
+    return F.round(col(v)).try_cast("bigint")
 
 
 def parse_count(text: str | Column) -> Column:

@@ -40,7 +40,8 @@ def map_ontology(spark: SparkSession, base_dir: str) -> DataFrame:
     return CU.map_ontology(_mapped(t), t.ontology_terms)
 
 
-def _standalone_gene_tables(t: RawTables):
+def standalone_gene_tables(t: RawTables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Species by markers, those of them that are known, and mapped genes without repeats, from all feature lines."""
     species = G.species_by_markers(t.features)
     known = species.where(F.col("species") != "unknown")
     deduped = G.dedupe_genes(G.map_gene_ids(t.features, species, t.symbol_hits))
@@ -52,7 +53,7 @@ def validate_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     t = RawTables(spark, base_dir)
     mapped = _mapped(t)
     cells = CU.curated_cells(mapped, CU.map_ontology(mapped, t.ontology_terms))
-    _, known, deduped = _standalone_gene_tables(t)
+    _, known, deduped = standalone_gene_tables(t)
     return CU.validate_terms(cells, t.ontology_terms, deduped, known, t.symbol_hits)
 
 
@@ -65,7 +66,7 @@ def register_terms(spark: SparkSession, base_dir: str) -> DataFrame:
 def register_genes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gene ids used by the studies that the species' registry lacks."""
     t = RawTables(spark, base_dir)
-    _, known, deduped = _standalone_gene_tables(t)
+    _, known, deduped = standalone_gene_tables(t)
     return CU.register_genes(deduped, known, t.symbol_hits)
 
 
@@ -118,7 +119,7 @@ def curate_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
     mapped = _mapped(t)
     omap = CU.map_ontology(mapped, t.ontology_terms)
     cells = CU.curated_cells(mapped, omap)
-    _, known, deduped = _standalone_gene_tables(t)
+    _, known, deduped = standalone_gene_tables(t)
     invalid = CU.validate_terms(cells, t.ontology_terms, deduped, known, t.symbol_hits)
     verdict = invalid.select("dataset_id").distinct().withColumn("validated", F.lit(False))
     return cells.join(verdict, "dataset_id", "left").withColumn(

@@ -72,6 +72,12 @@ def attach_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def metadata_strays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every metadata cell name that keeps its study's metadata from being attached."""
+    t = RawTables(spark, base_dir)
+    return M.metadata_strays(t.entries, t.barcodes, t.annotations)
+
+
+def unattached_studies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Studies whose metadata does not attach, with up to six stray cell names, smallest first."""
     t = RawTables(spark, base_dir)
     v = M.metadata_verdict(M.study_cells(t.entries, t.barcodes), t.annotations)
@@ -123,6 +129,17 @@ def write_mtx_triplets(spark: SparkSession, base_dir: str, out_dir: str | None =
     return lines.select("dataset_id", "sample_id", "role", "text")
 
 
+METADATA_STRAYS_SQL = """
+WITH cells AS (
+  SELECT DISTINCT b.dataset_id, b.sample_id || '__' || b.barcode AS cell_name FROM cell_barcodes b
+  SEMI JOIN matrix_entries m ON m.dataset_id = b.dataset_id AND m.sample_id = b.sample_id),
+names AS (
+  SELECT dataset_id, cell_name, count(DISTINCT coalesce(list_sort(map_entries(attrs))::VARCHAR, 'none')) AS n_variants
+  FROM cell_annotations GROUP BY ALL)
+SELECT n.dataset_id, n.cell_name, c.cell_name IS NOT NULL AS in_matrix, n_variants
+FROM names n LEFT JOIN cells c USING (dataset_id, cell_name) WHERE c.cell_name IS NULL OR n_variants > 1
+"""
+
 READ_MTX_TRIPLETS_SQL = """
 SELECT DISTINCT ON (e.dataset_id, e.sample_id, e.layer, e.gene_index, e.cell_index)
   e.dataset_id, e.sample_id, e.layer, e.sample_id || '__' || b.barcode AS cell_id, b.barcode, e.gene_index,

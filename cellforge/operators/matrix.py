@@ -239,6 +239,15 @@ def metadata_verdict(cells: DataFrame, annotations: DataFrame) -> DataFrame:
     ).withColumn("attached", (F.col("n_strays") == 0) & (F.col("max_rows") == 1))
 
 
+def metadata_strays(entries: DataFrame, barcodes: DataFrame, annotations: DataFrame) -> DataFrame:
+    """Metadata cell names that keep their study's metadata from being attached: they equal no cell, or have several different rows."""
+    cells = study_cells(entries, barcodes).select("dataset_id", F.col("cell_id").alias("cell_name"), F.lit(True).alias("is_cell")).distinct()
+    names = distinct_annotations(annotations).groupBy("dataset_id", "cell_name").agg(F.count("*").alias("n_variants"))
+    found = names.join(cells, ["dataset_id", "cell_name"], "left").select(
+        "dataset_id", "cell_name", F.col("is_cell").isNotNull().alias("in_matrix"), "n_variants")
+    return found.where(~F.col("in_matrix") | (F.col("n_variants") > 1))
+
+
 def attach_metadata(entries: DataFrame, barcodes: DataFrame, annotations: DataFrame) -> DataFrame:
     """Attach metadata to cells all or nothing: only when every metadata name of the study is one of its cells."""
     cells = study_cells(entries, barcodes)

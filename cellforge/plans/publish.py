@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cellforge.jobs.qc import QC_COLUMNS
 from cellforge.operators import curate as CU
 from cellforge.operators.qc import QcChain
-from cellforge.plans.storage import StudyStore, append, read_or_none
+from cellforge.plans.storage import StudyStore, append_new
 from cellforge.sources.tables import RawTables
 
 ARTIFACT_SCHEMA = ("artifact_id string, dataset_id string, description string, species string, n_cells bigint, "
@@ -60,19 +60,8 @@ def publish_registry(spark: SparkSession, base_dir: str, registry_dir: str | Non
         "cells": chain.cells.select(*QC_COLUMNS),
         "genes": chain.kept_genes_mt.select("dataset_id", "line_no", "ensembl_id", "mt"),
     }, chain.layer_choice)
-    art_path = os.path.join(registry_dir, "artifacts")
-    known = read_or_none(spark, art_path)
-    new = arts if known is None else arts.join(known.select("artifact_id"), "artifact_id", "left_anti")
-    append(new, art_path)
-    feat_path = os.path.join(registry_dir, "artifact_features")
-    known_f = read_or_none(spark, feat_path)
+    append_new(arts, os.path.join(registry_dir, "artifacts"), ["artifact_id"])
     published = feats.join(arts.select(F.col("dataset_id").alias("source_id")), "source_id", "left_semi")
-    new_f = published if known_f is None else published.join(known_f, ["source_id", "feature", "dtype", "value"],
-                                                              "left_anti")
-    append(new_f, feat_path)
-    gene_path = os.path.join(registry_dir, "genes")
-    known_g = read_or_none(spark, gene_path)
-    used = CU.register_genes(chain.kept_genes_mt, chain.study_species, t.symbol_hits)
-    new_g = used if known_g is None else used.join(known_g, ["species", "ensembl_id"], "left_anti")
-    append(new_g, gene_path)
+    append_new(published, os.path.join(registry_dir, "artifact_features"), ["source_id", "feature", "dtype", "value"])
+    append_new(CU.register_genes(chain.kept_genes_mt, chain.study_species, t.symbol_hits), os.path.join(registry_dir, "genes"), ["species", "ensembl_id"])
     return arts

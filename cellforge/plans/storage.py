@@ -78,6 +78,12 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def append_new(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows whose ``keys`` aren't stored yet."""
+    stored = read_or_none(df.sparkSession, path)
+    append(df if stored is None else df.join(stored.select(keys), keys, "left_anti"), path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
