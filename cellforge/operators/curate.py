@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from cellforge.functions.columns import truthy
 from cellforge.operators.matrix import distinct_annotations
+from cellforge.session import stage_table
 
 # The nine curation targets, in the registry's order.
 TARGETS = ["dataset_id", "assay", "cell_type_original", "development_stage_original", "disease_original",
@@ -103,46 +104,60 @@ def label_tokens(c: Column) -> Column:
     return F.array_distinct(F.filter(F.split(c, "[^a-z0-9]+"), lambda x: x != ""))
 
 
+def similar_terms(labels: DataFrame, terms: DataFrame) -> DataFrame:
+    """For each label (field, label, norm) the most similar name among the terms that share a word with it.
+
+    ``terms``: (field, ontology_id, name, tnorm). Similarity is 1 - edit distance / longer length; ties go to the smallest id.
+    Terms that share the label's rarest word are compared first. A label's other words, which thousands of terms may have, are then
+    followed only to names whose length still allows a similarity as high as the one found.
+    """
+    words = terms.select("field", "ontology_id", "name", "tnorm", F.length("tnorm").alias("size"), F.explode(label_tokens(F.col("tnorm"))).alias("word"))
+    spread = words.groupBy("field", "word").agg(F.count("*").alias("n_terms"), F.min("size").alias("shortest"), F.max("size").alias("longest"))
+    told = labels.select("field", "label", "norm", F.explode(label_tokens(F.col("norm"))).alias("word")).join(spread, ["field", "word"])
+    order = Window.partitionBy("field", "label").orderBy("n_terms", "word")
+    told = told.withColumn("place", F.row_number().over(order))  # a label has few words
+    longer = F.greatest(F.length("norm"), F.length("tnorm"))
+    score = F.lit(1.0) - F.levenshtein("norm", "tnorm") / longer
+
+    def best(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("field", "label").agg(F.min(F.struct((-score).alias("low"), "ontology_id", "name")).alias("best"))
+
+    first = best(told.where("place = 1").join(words.drop("size"), ["field", "word"]))
+    size, found = F.length("norm"), -F.col("best.low")
+    rest = told.where("place > 1").join(first, ["field", "label"])
+    least = F.greatest(F.col("shortest"), F.floor(size * found).cast("int"))
+    most = F.least(F.col("longest"), F.when(found > 0, F.ceil(size / found) + 1).otherwise(F.col("longest")).cast("int"))
+    sizes = rest.where(least <= most).select("field", "label", "norm", "word", found.alias("found"), F.explode(F.sequence(least, most)).alias("size"))
+    allowed = F.lit(1.0) - F.abs(F.length("norm") - F.length("tnorm")) / longer >= F.col("found")
+    later = best(sizes.join(words, ["field", "word", "size"]).where(allowed))
+    return first.union(later).groupBy("field", "label").agg(F.min("best").alias("best")).select(
+        "field", "label", "best.ontology_id", "best.name", (-F.col("best.low")).alias("score"))
+
+
 def map_ontology(mapped_cells: DataFrame, terms: DataFrame) -> DataFrame:
     """Best ontology term of each distinct raw label of the five fields, or 'unknown'.
 
-    Exact name, then exact synonym, then the most similar name among terms
-    sharing a token (1 - edit distance / longer length); ties to the smallest id.
-    Candidates come from a token-blocked join, so labels are never paired with
-    every term.
+    Exact name, then exact synonym, then the most similar name among terms sharing a word (see :func:`similar_terms`); ties to
+    the smallest id. Only labels without an exact match are compared by similarity.
     """
-    labels = None
-    for col, onto in ONTOLOGY_FIELDS:
-        part = mapped_cells.select(F.lit(onto).alias("field"), F.col(col).alias("label")).distinct()
-        labels = part if labels is None else labels.unionByName(part)
-    labels = labels.distinct().withColumn("norm", norm_label(F.col("label")))
+    raw = F.explode(F.array(*[F.struct(F.lit(onto).alias("field"), F.col(col).alias("label")) for col, onto in ONTOLOGY_FIELDS]))
+    labels = stage_table(mapped_cells.select(raw.alias("one")).select("one.*").distinct().withColumn("norm", norm_label(F.col("label"))))
     t = terms.dropDuplicates(["ontology_id"]).select(
         F.col("ontology").alias("field"), "ontology_id", "name", "synonyms", norm_label(F.col("name")).alias("tnorm"))
-    usable = labels.where(F.col("norm").isNotNull() & (F.col("norm") != ""))
-    by_name = usable.join(t, (usable["field"] == t["field"]) & (usable["norm"] == t["tnorm"])).select(
-        usable["field"], "label", "ontology_id", "name", F.lit(1).alias("rank"), F.lit(1.0).alias("score"))
-    syn = t.select("field", "ontology_id", "name", F.explode("synonyms").alias("syn")).withColumn(
-        "snorm", norm_label(F.col("syn")))
-    by_syn = usable.join(syn, (usable["field"] == syn["field"]) & (usable["norm"] == syn["snorm"])).select(
-        usable["field"], "label", "ontology_id", "name", F.lit(2).alias("rank"), F.lit(1.0).alias("score"))
-    ltok = usable.select("field", "label", "norm", F.explode(label_tokens(F.col("norm"))).alias("tok"))
-    ttok = t.select("field", "ontology_id", "name", "tnorm", F.explode(label_tokens(F.col("tnorm"))).alias("tok"))
-    cand = ltok.join(ttok, ["field", "tok"]).select("field", "label", "norm", "ontology_id", "name", "tnorm").distinct()
-    sim = F.lit(1.0) - F.levenshtein("norm", "tnorm") / F.greatest(F.length("norm"), F.length("tnorm"))
-    by_sim = cand.select("field", "label", "ontology_id", "name", F.lit(3).alias("rank"), sim.alias("score"))
-    allc = by_name.unionByName(by_syn).unionByName(by_sim)
-    w = Window.partitionBy("field", "label").orderBy("rank", F.col("score").desc(), "ontology_id")
-    best = allc.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-    out = labels.join(best, ["field", "label"], "left")
-    method = F.when(F.col("rank") == 1, "name").when(F.col("rank") == 2, "synonym").when(F.col("rank") == 3,
-                                                                                           "similar")
-    return out.select(
-        "field", "label",
-        F.coalesce("name", F.lit("unknown")).alias("ontology_name"),
-        F.coalesce("ontology_id", F.lit("unknown")).alias("ontology_id"),
-        F.coalesce(method, F.lit("unknown")).alias("method"),
-        F.col("score").cast("double").alias("score"),
-    )
+    spelled = t.select("field", "ontology_id", "name", F.explode(F.concat(
+        F.array(F.struct(F.lit(1).alias("rank"), F.col("tnorm").alias("norm"))),
+        F.transform(F.coalesce("synonyms", F.array().cast("array<string>")), lambda s: F.struct(F.lit(2).alias("rank"), norm_label(s).alias("norm"))),
+    )).alias("one")).select("field", "one.norm", "one.rank", "ontology_id", "name")
+    exact = spelled.groupBy("field", "norm").agg(F.min(F.struct("rank", "ontology_id", "name")).alias("hit"))
+    usable = labels.where("norm != ''")
+    equal = usable.join(exact, ["field", "norm"]).select(
+        "field", "label", F.when(F.col("hit.rank") == 1, "name").otherwise("synonym").alias("method"), "hit.ontology_id", "hit.name", F.lit(1.0).alias("score"))
+    similar = similar_terms(usable.join(exact, ["field", "norm"], "left_anti"), t).select(
+        "field", "label", F.lit("similar").alias("method"), "ontology_id", "name", "score")
+    unknown = F.lit("unknown")
+    return labels.join(equal.union(similar), ["field", "label"], "left").select(
+        "field", "label", F.coalesce("name", unknown).alias("ontology_name"), F.coalesce("ontology_id", unknown).alias("ontology_id"),
+        F.coalesce("method", unknown).alias("method"), "score")
 
 
 def curated_cells(mapped_cells: DataFrame, ontology_map: DataFrame) -> DataFrame:
