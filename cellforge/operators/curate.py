@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from cellforge.functions.columns import truthy
 from cellforge.operators.matrix import distinct_annotations
+from cellforge.operators.samples import characteristics_map
 from cellforge.session import stage_table
 
 # The nine curation targets, in the registry's order.
@@ -178,6 +179,27 @@ def curated_cells(mapped_cells: DataFrame, ontology_map: DataFrame) -> DataFrame
     return out
 
 
+def completed_targets(cells: DataFrame, own: DataFrame, records: DataFrame) -> DataFrame:
+    """Curation targets of ``cells`` from their own metadata, else from their sample's public records, and how many came from those.
+
+    ``own`` has the targets of cells with metadata. A sample's records are those of its series (the study) under the accession that
+    its name starts with. Their characteristics are matched to the targets like metadata columns, over the whole series. Empty texts
+    and ``NA`` count as missing. Records that disagree on a target don't fill it.
+    """
+    told = records.select(F.col("series_id").alias("dataset_id"), F.col("gsm_id").alias("cell_name"), characteristics_map().alias("attrs"))
+    values = apply_column_map(told, match_columns(told))
+
+    def present(c: str) -> Column:
+        return F.when(~F.trim(c).isin("", "NA"), F.col(c))
+
+    found = values.groupBy("dataset_id", F.col("cell_name").alias("gsm_id")).agg(
+        *(F.when(F.min(present(c)) == F.max(present(c)), F.min(present(c))).alias(f"record_{c}") for c in COPIED_TARGETS))
+    rows = cells.select("dataset_id", "cell_id", F.regexp_extract("sample_id", "^GSM[0-9]+", 0).alias("gsm_id")).join(
+        own, ["dataset_id", "cell_id"], "left").join(found, ["dataset_id", "gsm_id"], "left")
+    filled = [F.when(present(c).isNull() & F.col(f"record_{c}").isNotNull(), 1).otherwise(0) for c in COPIED_TARGETS]
+    return rows.select("dataset_id", "cell_id", *(F.coalesce(present(c), f"record_{c}").alias(c) for c in COPIED_TARGETS), sum(filled[1:], filled[0]).cast("int").alias("n_filled"))
+
+
 def validate_terms(cells: DataFrame, terms: DataFrame, genes: DataFrame, species: DataFrame,
                    symbol_hits: DataFrame) -> DataFrame:
     """Metadata values and gene ids missing from the registries, with the cells carrying them."""
