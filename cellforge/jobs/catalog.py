@@ -217,8 +217,3 @@ def attach_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 def filter_cell_types(spark: SparkSession, base_dir: str, cell_types=("All",)) -> DataFrame:
     """Atlas clusters of wanted cell types, 'Unknown' and 'None' turned into null."""
     return C.filter_cell_types(C.attach_clusters(_entries(spark, base_dir)), list(cell_types))
-
-
-def flatten_file_tree(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per project file with its dotted path and attributes."""
-    return C.flatten_file_tree(_entries(spark, base_dir))

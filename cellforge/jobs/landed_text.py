@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellforge.operators import landed_text as L
-from cellforge.plans.storage import write_report
+from cellforge.plans.storage import StudyStore, fresh_work_dir, write_report
+from cellforge.session import stage_table
 from cellforge.sources.tables import RawTables
 
 
@@ -50,3 +51,31 @@ def read_fastq(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
     rows, damaged = L.read_fastq(RawTables(spark, base_dir).landed_text)
     write_report(damaged, "read_fastq", out_dir)
     return rows
+
+
+def read_file_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What decides whether each read file can be aligned, over the registered reads and the landed FASTQ text."""
+    tables = RawTables(spark, base_dir)
+    landed, damaged = L.read_fastq(tables.landed_text)
+    write_report(damaged, "read_file_report", out_dir)
+    columns = ["run_id", "file_name", "name", "seq", "qual"]
+    return L.read_file_report(tables.read_records.where("flag is null").select(columns).union(landed.select(columns)), damaged)
+
+
+def ingest_bulk_studies(spark: SparkSession, base_dir: str, condition: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Load the counts in series matrix files, store them with their samples by series, and return them with each sample's condition.
+
+    A re-run on the same ``out_dir`` replaces all that is stored of the series whose files have landed.
+    """
+    lines, root = RawTables(spark, base_dir).landed_text, out_dir or fresh_work_dir(spark, "bulk")
+    counts, samples, rejects = L.bulk_counts(lines, condition)
+    samples = stage_table(samples)
+    store = StudyStore(spark, root)
+    key = ["dataset_id", "path", "gsm_id"]
+    store.replace({"samples": samples, "counts": counts.join(samples.select(key), ["path", "gsm_id"]), "rejects": rejects}, L.series_lines(lines))
+    stored, told = store.read("counts"), store.read("samples")
+    columns = ["series_id", "platform_id", "gsm_id", "gene_id", "count", "condition"]
+    if stored is None or told is None:
+        return spark.createDataFrame([], "series_id string, platform_id string, gsm_id string, gene_id string, count bigint, condition string")
+    landed = L.series_lines(lines).select("dataset_id").distinct()
+    return stored.join(told, key).join(landed, "dataset_id", "left_semi").select(columns)

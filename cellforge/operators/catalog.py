@@ -9,11 +9,14 @@ so the decision never funnels the catalog through one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellforge.functions.columns import parse_count, split_tokens
 from cellforge.operators.matrix import make_unique
+from cellforge.session import stage_table
 
 INDEX_FACETS = ["organisms", "body_parts", "diseases", "assays", "sexes", "cell_types"]
 CENSUS_FACETS = ["organisms", "sexes", "body_parts", "diseases", "assays", "suspension_types", "cell_types",
@@ -508,12 +511,27 @@ def filter_cell_types(clusters: DataFrame, cell_types: list[str] | None = ("All"
                           .otherwise(F.col("cell_type")))
 
 
-def flatten_file_tree(entries: DataFrame) -> DataFrame:
-    """One row per file of each project listing: its dotted path, attributes and the tree it came from."""
-    rows = portal(entries, "projects").select("entry_id", "catalog", F.posexplode("assets").alias("pos", "a"))
-    return rows.select(
-        "entry_id", "catalog", F.lit("assets").alias("tree"),
-        F.concat_ws(".", F.coalesce("catalog", F.lit("")), "entry_id", F.lit("assets"),
-                    F.col("pos").cast("string")).alias("path"),
-        F.col("a.filetype").alias("filetype"), F.col("a.name").alias("name"), F.col("a.url").alias("url"),
-        F.col("a.checksum").alias("checksum"))
+def flatten_file_tree(trees: DataFrame) -> DataFrame:
+    """One row for each file in trees of JSON objects whose keys are data, such as species or organs.
+
+    ``trees``: (entry_id, catalog, tree, text), the tree's name and its JSON text. Files are objects in lists, or objects with a
+    ``url``. ``path`` joins the keys above a file and its place in its list by dots; ``attributes`` has all that the tree says of it.
+    Each round opens one level of all trees at once. Texts that can't be read and empty objects give no files.
+    """
+    kind = "map<string,string>"
+    key = ["entry_id", "catalog", "tree"]
+    level = trees.select(*key, F.lit("").alias("path"), F.trim("text").alias("text"))
+    found = []
+    while True:
+        level = stage_table(level.where("text like '{%' or text like '[%'").withColumn("told", F.from_json("text", kind)))
+        listed = level.where("text like '[%'").select(*key, "path", F.posexplode(F.from_json("text", f"array<{kind}>")).alias("place", "attributes"))
+        found.append(listed.select(*key, F.concat_ws(".", F.nullif("path", F.lit("")), F.col("place").cast("string")).alias("path"), "attributes"))
+        objects = level.where("text like '{%' and told is not null")
+        found.append(objects.where("map_contains_key(told, 'url')").select(*key, "path", F.col("told").alias("attributes")))
+        inner = objects.where("not map_contains_key(told, 'url')")
+        if inner.isEmpty():
+            break
+        level = inner.select(*key, F.col("path").alias("above"), F.explode("told").alias("name", "text")).select(
+            *key, F.concat_ws(".", F.nullif("above", F.lit("")), "name").alias("path"), F.trim("text").alias("text"))
+    files = reduce(DataFrame.union, found).where("attributes is not null")
+    return files.select(*key, "path", *(F.col("attributes")[name].alias(name) for name in ("name", "format", "url")), "attributes")

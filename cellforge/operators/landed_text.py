@@ -76,8 +76,8 @@ def series_fields(lines: DataFrame) -> DataFrame:
         "path", "line_no", F.expr("substring(fields[0], 2)").alias("key"), F.expr("slice(fields, 2, size(fields))").alias("values"))
 
 
-def read_series_matrix(lines: DataFrame) -> DataFrame:
-    """One row for each file and sample: its description, its characteristics, and its series' title and publications.
+def series_samples(lines: DataFrame) -> DataFrame:
+    """One row for each file (path) and sample: its description, its characteristics, and its series' title and publications.
 
     Fields that a file repeats count once, by their first line; so do repeated keys of a sample's characteristics. Characteristics
     without ``: `` are dropped. Files of several platforms of a series are files of their own.
@@ -101,10 +101,15 @@ def read_series_matrix(lines: DataFrame) -> DataFrame:
         F.expr("array_join(flatten(transform(array_sort(collect_list(struct(line_no, values)) FILTER (WHERE key = 'Series_pubmed_id')), x -> x.values)), ', ')").alias("pubmed_ids"),
         F.expr("max(size(values)) FILTER (WHERE key LIKE 'Sample\\_%')").cast("bigint").alias("sample_count"))
     return samples.join(series, "path").select(
-        "series_id", "platform_id", "gsm_id", "title", "source_name", "organism", F.map_from_entries(firsts).alias("characteristics"),
+        "path", "series_id", "platform_id", "gsm_id", "title", "source_name", "organism", F.map_from_entries(firsts).alias("characteristics"),
         "series_title", F.nullif("pubmed_ids", F.lit("")).alias("pubmed_ids"), "sample_count")
 
 
+def read_series_matrix(lines: DataFrame) -> DataFrame:
+    """The samples of all series matrix files, see :func:`series_samples`."""
+    return series_samples(lines).drop("path")
+
+
 def expression_lines(lines: DataFrame) -> DataFrame:
     """Gene lines of the tables in series matrix files: dataset_id, path, samples (the header's), gene_id and texts, side by side."""
     own = series_lines(lines)
@@ -139,6 +144,33 @@ def read_series_expression(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, files.select("dataset_id", "path", F.when(F.col("is_counts").isNull(), "empty_table").otherwise("no_counts").alias("reason"))
 
 
+def bulk_counts(lines: DataFrame, condition: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Return counts, samples and rejects of the series matrix files of bulk studies.
+
+    A file counts when its table has genes, all its values are whole numbers from 0 on, and its header names the file's samples, in
+    any order. counts: (path, gsm_id, gene_id, count), an empty value being 0 and the first line of a repeated gene counting. samples:
+    (dataset_id, path, series_id, platform_id, gsm_id, condition), the condition being the sample's characteristic under that key, or
+    its gsm_id when no key is given. rejects: (dataset_id, path, reason); their samples are left out.
+    """
+    genes = expression_lines(lines)
+    told = series_samples(lines)
+    number = lambda text: text.try_cast("double")
+    usable = F.forall("texts", lambda text: (text == "") | F.coalesce((number(text) >= 0) & (number(text) % 1 == 0), F.lit(False)))
+    tables = genes.groupBy("path").agg(F.bool_and(usable).alias("whole"), F.array_sort(F.first("samples")).alias("header"))
+    named = told.groupBy("path").agg(F.array_sort(F.collect_list("gsm_id")).alias("named"))
+    reason = (F.when(F.col("whole").isNull(), "empty_table").when(~F.col("whole"), "no_counts")
+              .when(~F.col("header").eqNullSafe(F.col("named")), "other_samples"))
+    files = series_lines(lines).select("dataset_id", "path").distinct().join(tables, "path", "left").join(named, "path", "left").select("dataset_id", "path", reason.alias("reason"))
+    loaded = files.where("reason is null").select("dataset_id", "path")
+    firsts = genes.join(loaded, ["dataset_id", "path"], "left_semi").groupBy("path", "gene_id").agg(F.min_by(F.struct("samples", "texts"), "line_no").alias("one"))
+    cells = firsts.select("path", "gene_id", F.explode(F.arrays_zip(F.col("one.samples").alias("gsm_id"), F.col("one.texts").alias("text"))).alias("cell"))
+    count = F.coalesce(F.col("cell.text").try_cast("bigint"), number(F.col("cell.text")).try_cast("bigint"), F.lit(0))
+    level = F.col("gsm_id") if condition is None else F.try_element_at("characteristics", F.lit(condition))
+    return (cells.select("path", "cell.gsm_id", "gene_id", count.cast("bigint").alias("count")),
+            told.join(loaded, "path").select("dataset_id", "path", "series_id", "platform_id", "gsm_id", level.alias("condition")),
+            files.where("reason is not null"))
+
+
 # -- catalog pages ---------------------------------------------------------------------------
 
 
@@ -198,3 +230,37 @@ def read_fastq(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     records = records.select(F.element_at(F.split("path", "/"), -2).alias("run_id"), file_name(F.col("path")).alias("file_name"), "read_pos",
                              F.expr("substring(head, 2)").alias("name"), "seq", "qual", reason.alias("reason"))
     return records.where("reason is null").drop("reason"), records.where("reason is not null").select("run_id", "file_name", "read_pos", "reason")
+
+
+LOW_QUALITY = "".join(map(chr, range(1, 33 + 30)))  # quality characters below 30
+
+
+def mates(name: Column) -> Column:
+    """Names that the file with the other reads of each pair may have."""
+    swaps = [("_R1_", "_R2_"), ("_R2_", "_R1_"), ("_1.", "_2."), ("_2.", "_1.")]
+    return F.filter(F.array(*(F.when(name.contains(a), F.replace(name, F.lit(a), F.lit(b))) for a, b in swaps)), lambda mate: mate.isNotNull())
+
+
+def read_file_report(reads: DataFrame, damaged: DataFrame) -> DataFrame:
+    """For each read file: sound and damaged records, reads without a mate, bases, and percent of G and C and of good quality.
+
+    ``reads``: (run_id, file_name, name, seq, qual); ``damaged`` has run_id and file_name. A read's mate has the same name up to the
+    first blank, less a final ``/1`` or ``/2``, anywhere in the file's mate file. Reads are counted by file and name before they are
+    compared, so only names meet, and a name meets no more rows than its run has files.
+    """
+    file = ["run_id", "file_name"]
+    without = lambda text, letters: F.length(text) - F.length(F.translate(text, letters, ""))
+    sums = reads.groupBy(*file).agg(
+        F.count("*").alias("n_reads"), F.sum(F.length("seq")).alias("n_bases"), F.sum(without("seq", "GCgc")).alias("gc"), F.sum(without("seq", "ACGTacgt")).alias("acgt"),
+        F.sum(F.length(F.translate("qual", LOW_QUALITY, ""))).alias("good"), F.sum(F.length("qual")).alias("n_qual"))
+    files = sums.join(damaged.groupBy(*file).agg(F.count("*").alias("n_damaged")), file, "full")
+    runs = files.groupBy("run_id").agg(F.collect_list("file_name").alias("files"))
+    short = F.regexp_replace(F.substring_index("name", " ", 1), "/[12]$", "")
+    names = reads.groupBy(*file, short.alias("name")).agg(F.count("*").alias("n")).groupBy("run_id", "name").agg(F.collect_list(F.struct("file_name", "n")).alias("found"))
+    alone = names.select("run_id", "found", F.explode("found").alias("one")).where(~F.arrays_overlap(F.col("found.file_name"), mates(F.col("one.file_name"))))
+    alone = alone.groupBy("run_id", F.col("one.file_name").alias("file_name")).agg(F.sum("one.n").alias("n_alone"))
+    zero = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    paired = F.arrays_overlap("files", mates(F.col("file_name")))
+    return files.join(runs, "run_id").join(alone, file, "left").select(
+        *file, zero("n_reads"), zero("n_damaged"), F.when(paired, F.coalesce("n_alone", F.lit(0))).cast("bigint").alias("n_unpaired"), zero("n_bases"),
+        F.try_divide(100 * F.col("gc"), F.col("acgt")).alias("pct_gc"), F.try_divide(100 * F.col("good"), F.col("n_qual")).alias("pct_q30"))

@@ -423,6 +423,8 @@ def write_mtx_triplets(lines: DataFrame, out_dir: str) -> None:
     )
 
 
+TILE = 65_536  # minor-axis positions that one packed row covers
+
 # Object conventions: which axis a row holds and the key names of the two axes.
 LAYOUTS = {
     "anndata": {"major": "cell", "cell_key": "obs_names", "gene_key": "var_names"},
@@ -433,18 +435,23 @@ LAYOUTS = {
 
 
 def export_layout(entries: DataFrame, barcodes: DataFrame, features: DataFrame, convention: str = "anndata",
-                  layer: str = "X") -> DataFrame:
+                  layer: str = "X", tile: int = TILE) -> DataFrame:
     """Tables of one object convention: packed major-axis rows plus the minor axis's names.
 
     Cell-major (AnnData) rows hold a cell's gene positions and values;
     gene-major rows (Seurat, SingleCellExperiment, loom) hold a gene's cell
-    positions and values. Positions are 1-based on the minor axis. Rows with
-    part 'axis' name the minor-axis positions. Zeros are not stored.
+    positions and values. Positions are 1-based on the minor axis; cells are
+    numbered by their barcode lines, sample after sample. A row covers ``tile``
+    positions, so a gene that millions of cells express has several rows. Rows
+    with part 'axis' name the minor-axis positions. Zeros are not stored.
     """
     spec = LAYOUTS[convention]
     e = distinct_layer(entries, layer).where(F.col("value") != 0)
-    cells = study_cells(entries, barcodes).withColumn(
-        "cell_pos", F.row_number().over(Window.partitionBy("dataset_id").orderBy("sample_id", "cell_index")))
+    cells = study_cells(entries, barcodes)
+    lines = cells.groupBy("dataset_id", "sample_id").agg(F.max("cell_index").alias("lines"))
+    earlier = Window.partitionBy("dataset_id").orderBy("sample_id").rowsBetween(Window.unboundedPreceding, -1)
+    starts = lines.select("dataset_id", "sample_id", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("start"))
+    cells = cells.join(starts, ["dataset_id", "sample_id"]).withColumn("cell_pos", F.col("start") + F.col("cell_index"))
     genes = unique_feature_names(features).select("dataset_id", F.col("line_no").alias("gene_index"),
                                                   F.col("unique_name").alias("gene_name"))
     e = e.join(cells.select(*CELL_KEY, "cell_id", "cell_pos"), CELL_KEY).join(genes, ["dataset_id", "gene_index"])
@@ -456,15 +463,15 @@ def export_layout(entries: DataFrame, barcodes: DataFrame, features: DataFrame,
         major, minor_pos, minor = "gene_name", "cell_pos", cells.select(
             "dataset_id", F.col("cell_id").alias("key"), F.col("cell_pos").alias("position"))
         major_key, minor_key = spec["gene_key"], spec["cell_key"]
-    packed = e.groupBy("dataset_id", major).agg(
+    packed = e.groupBy("dataset_id", major, F.expr(f"({minor_pos} - 1) div {tile}").alias("tile")).agg(
         F.sort_array(F.collect_list(F.struct(F.col(minor_pos).cast("bigint").alias("i"), "value"))).alias("p"))
     rows = packed.select(
         "dataset_id", F.lit("rows").alias("part"), F.lit(major_key).alias("key_name"), F.col(major).alias("key"),
-        F.lit(None).cast("bigint").alias("position"),
+        F.lit(None).cast("bigint").alias("position"), "tile",
         F.transform("p", lambda x: x["i"]).alias("indices"), F.transform("p", lambda x: x["value"]).alias("values"))
     axis = minor.select(
         "dataset_id", F.lit("axis").alias("part"), F.lit(minor_key).alias("key_name"), "key",
-        F.col("position").cast("bigint"), F.lit(None).cast("array<bigint>").alias("indices"),
+        F.col("position").cast("bigint"), F.lit(None).cast("bigint").alias("tile"), F.lit(None).cast("array<bigint>").alias("indices"),
         F.lit(None).cast("array<double>").alias("values"))
     return rows.unionByName(axis).withColumn("convention", F.lit(convention))
 

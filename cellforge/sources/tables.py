@@ -68,6 +68,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "read_records": _schema(
         ("run_id", _S), ("file_name", _S), ("read_pos", _L), ("name", _S), ("seq", _S), ("qual", _S), ("flag", _I),
     ),
+    "catalog_studies": _schema(("entry_id", _S), ("portal", _S), ("dataset_id", _S)),
     "landed_text": _schema(("dataset_id", _S), ("path", _S), ("line_no", _L), ("text", _S)),
 }
 
@@ -139,6 +140,10 @@ class RawTables:
     def read_records(self) -> DataFrame:
         return self.read("read_records")
 
+    @cached_property
+    def catalog_studies(self) -> DataFrame:
+        return self.read("catalog_studies")
+
     @cached_property
     def landed_text(self) -> DataFrame:
         return self.read("landed_text")

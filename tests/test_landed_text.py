@@ -179,3 +179,77 @@ def test_damaged_reads_do_not_shift_others(spark):
     rows, rejects = L.read_fastq(lines(spark, {("S", "/l/RUN/x.fq"): text}))
     assert sorted(map(tuple, rows.collect())) == [("RUN", "x.fq", 1, "a", "AC", "@@"), ("RUN", "x.fq", 5, "e", "AC", "+I")]
     assert {r["read_pos"]: r["reason"] for r in rejects.collect()} == {2: "lengths_differ", 3: "no_name", 4: "no_separator", 6: "cut_off"}
+
+
+def series(values, samples='"S1"\t"S2"', header=None, geo="G"):
+    """A made-up series matrix of two samples."""
+    return (f'!Series_geo_accession\t"{geo}"\n!Sample_geo_accession\t{samples}\n!Sample_platform_id\t"P"\t"P"\n!Sample_characteristics_ch1\t"dose: 1"\t"age: 2"\n'
+            f'!series_matrix_table_begin\n"ID_REF"\t{header or samples}\n{values}!series_matrix_table_end')
+
+
+def test_bulk_counts_of_made_up_files(spark):
+    files = {"a": series("g1\t3\t4.0\ng1\t9\t9\ng2\t\t7\ng3\t5\n", header='"S2"\t"S1"'), "b": series(""), "c": series("g\t1\t0.5\n"), "d": series("g\t-1\t1\n"),
+             "e": series("g\t1\t1\n", header='"S1"\t"S3"'), "f": series("g\tx\t1\n")}
+    table = lines(spark, {(name, f"/l/{name}_series_matrix.txt.gz"): text for name, text in files.items()})
+    counts, samples, rejects = L.bulk_counts(table, "dose")
+    assert {(r["gsm_id"], r["gene_id"]): r["count"] for r in counts.collect()} == {("S2", "g1"): 3, ("S1", "g1"): 4, ("S2", "g2"): 0, ("S1", "g2"): 7, ("S2", "g3"): 5, ("S1", "g3"): 0}
+    assert {r["gsm_id"]: r["condition"] for r in samples.collect()} == {"S1": "1", "S2": None}
+    assert {r["dataset_id"]: r["reason"] for r in rejects.collect()} == {"b": "empty_table", "c": "no_counts", "d": "no_counts", "e": "other_samples", "f": "no_counts"}
+
+
+def test_bulk_studies_are_stored_and_replaced(spark, sf001, landed, tmp_path):
+    want = {}
+    for (_, path), text in landed.items():
+        if path.endswith("_series_matrix.txt.gz"):
+            samples, told = plain_series(text)
+            head, *genes = [fields(line) for line in text[text.index("!series_matrix_table_begin") + 1 : text.index("!series_matrix_table_end")]]
+            ids = {s["geo_accession"][0]: s["platform_id"][0] for s in samples.values()}
+            if genes and sorted(head[1:]) == sorted(ids) and all(not v or (float(v) >= 0 and float(v).is_integer()) for gene in genes for v in gene[1:]):
+                for gene in genes:
+                    for sample, value in zip(head[1:], gene[1:]):
+                        want.setdefault((told["geo_accession"][0], ids[sample], sample, gene[0]), int(float(value or 0)))
+    for _ in range(2):
+        rows = jobs.ingest_bulk_studies(spark, sf001, out_dir=str(tmp_path)).collect()
+        assert len(rows) == len(want) and {tuple(r)[:4]: r["count"] for r in rows} == want and want
+        assert all(r["condition"] == r["gsm_id"] for r in rows)
+
+
+def plain_report(reads, damaged):
+    files, names = defaultdict(list), defaultdict(set)
+    for run, file, name, seq, qual in reads:
+        name = re.sub("/[12]$", "", name.split(" ")[0])
+        files[run, file].append((name, seq, qual))
+        names[run, file].add(name)
+    out = {}
+    for run, file in {*files, *damaged}:
+        mine, seq, qual = files[run, file], "".join(r[1] for r in files[run, file]).upper(), "".join(r[2] for r in files[run, file])
+        other = [(run, file.replace(a, b)) for a, b in (("_R1_", "_R2_"), ("_R2_", "_R1_"), ("_1.", "_2."), ("_2.", "_1.")) if a in file]
+        other = [key for key in other if key in files or key in damaged]
+        acgt = sum(map(seq.count, "ACGT"))
+        out[run, file] = (len(mine), damaged.get((run, file), 0), sum(r[0] not in names[other[0]] for r in mine) if other else None, len(seq),
+                          100 * (seq.count("G") + seq.count("C")) / acgt if acgt else None, 100 * sum(ord(q) - 33 >= 30 for q in qual) / len(qual) if qual else None)
+    return out
+
+
+def same_report(rows, want):
+    got = {(r["run_id"], r["file_name"]): tuple(r)[2:] for r in rows.collect()}
+    return got.keys() == want.keys() and all(g == pytest.approx(w) for key in want for g, w in zip(got[key], want[key]))
+
+
+def test_read_files_match_plain_python(spark, sf001):
+    rows, rejects = L.read_fastq(spark.read.parquet(f"{sf001}/landed_text.parquet"))
+    reads = [(r["run_id"], r["file_name"], r["name"], r["seq"], r["qual"]) for r in rows.collect()]
+    reads += [(r["run_id"], r["file_name"], r["name"], r["seq"], r["qual"]) for r in pq.read_table(f"{sf001}/read_records.parquet").to_pylist() if r["flag"] is None]
+    damaged = defaultdict(int)
+    for r in rejects.collect():
+        damaged[r["run_id"], r["file_name"]] += 1
+    want = plain_report(reads, damaged)
+    assert same_report(jobs.read_file_report(spark, sf001), want) and any(row[2] for row in want.values())
+
+
+def test_read_file_report_of_made_up_reads(spark):
+    reads = [("r", "x_R1_1.fq", "a/1 one", "ACGN", "!?@>"), ("r", "x_R1_1.fq", "b/1", "", ""), ("r", "x_R1_1.fq", "b/1", "gc", "II"), ("r", "x_R2_1.fq", "a/2", "N", "I"), ("s", "x_2.fq", "a", "", ""), ("r", "solo.fq", "a", "T", "5")]
+    damaged = {("s", "x_1.fq"): 2, ("r", "solo.fq"): 1}
+    rows = L.read_file_report(spark.createDataFrame(reads, "run_id string, file_name string, name string, seq string, qual string"),
+                              spark.createDataFrame([key for key, n in damaged.items() for _ in range(n)], "run_id string, file_name string"))
+    assert same_report(rows, plain_report(reads, damaged))
