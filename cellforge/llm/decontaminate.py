@@ -8,6 +8,7 @@ key with an item are checked by exact edit distance.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,8 @@ from cellforge.llm.common import documents
 from cellforge.llm.text_tokens import PUNCTUATION
 from cellforge.llm.words import coded_words, hash_strings, mix, slices
 
-MOST_ITEM_WORDS = 50_000_000
+MOST_ITEM_WORDS = 20_000_000  # words of the benchmark that are searched for at once
+BLOCK_WORDS = 1 << 20  # words of windows that a task compares at once
 RUN = 3
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -35,6 +37,16 @@ def bare_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[codes][kept], np.concatenate([[0], np.cumsum(kept)])[offsets]
 
 
+def size_blocks(sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """Places of similar sizes, so many that size times number stays bounded however long one of them is."""
+    order = np.argsort(sizes, kind="stable")
+    doublings = np.log2(np.maximum(sizes[order], 1)).astype(np.int64)
+    for k in np.unique(doublings):
+        alike = order[doublings == k]
+        step = max(1, BLOCK_WORDS >> int(k))
+        yield from (alike[at : at + step] for at in range(0, len(alike), step))
+
+
 def _runs(words: np.ndarray) -> np.ndarray:
     """A hash of each ``RUN`` neighbouring words."""
     rolled = np.zeros(max(0, len(words) - RUN + 1), np.uint64)
@@ -46,9 +58,13 @@ def _runs(words: np.ndarray) -> np.ndarray:
 class Items:
     """Benchmark items with the keys of their walks."""
 
-    def __init__(self, ids: np.ndarray, words: np.ndarray, offsets: np.ndarray, max_edits: float, walks: int = 3, samples: int = 24, width: int = 2) -> None:
-        self.ids, self.words, self.offsets, self.max_edits = ids, words, offsets, max_edits
+    def __init__(self, ids: np.ndarray, words: np.ndarray, offsets: np.ndarray, max_edits: float, min_words: int = 8, walks: int = 3, samples: int = 24, width: int = 2) -> None:
+        self.ids, self.words, self.offsets = ids, words, offsets
         self.sizes = np.diff(offsets)
+        self.bounds = np.where(self.sizes < min_words, 0, self.sizes * max_edits).astype(np.int64)
+        self.tiny: dict[bytes, list[int]] = {}
+        for item in np.flatnonzero((self.sizes > 0) & (self.sizes < RUN)):
+            self.tiny.setdefault(words[offsets[item] : offsets[item + 1]].tobytes(), []).append(int(item))
         self.walks = walks
         random = np.random.default_rng(11)
         longest = int(self.sizes.max(initial=0))
@@ -63,8 +79,10 @@ class Items:
         self.run_at = (place - offsets[owner])[inside][order]
         self.seen = np.zeros(1 << 22, bool)  # a quick test before the search among the runs
         self.seen[self.runs >> np.uint64(42)] = True
-        whole = np.arange(len(ids))
-        self.keys = [self._keys(words, offsets[:-1], offsets[1:], whole, walk) for walk in range(walks)]
+        self.keys = np.zeros((walks, len(ids), samples), np.uint64)
+        for some in size_blocks(self.sizes):
+            for walk in range(walks):
+                self.keys[walk, some] = self._keys(words, offsets[:-1][some], offsets[1:][some], some, walk)
 
     def _keys(self, words: np.ndarray, start: np.ndarray, end: np.ndarray, item: np.ndarray, walk: int) -> np.ndarray:
         """One key a sample for each window: the walk repeats or advances by a random bit of the word it stands on."""
@@ -108,6 +126,15 @@ class Items:
             best[done] = row[done].min(1)  # and end anywhere
         return best
 
+    def _whole_texts(self, words: np.ndarray, offsets: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Texts that equal an item too short to have a run of words, and these items."""
+        texts, items = [], []
+        for text in np.flatnonzero((np.diff(offsets) > 0) & (np.diff(offsets) < RUN)) if self.tiny else ():
+            same = self.tiny.get(words[offsets[text] : offsets[text + 1]].tobytes(), [])
+            texts.append(np.full(len(same), text))
+            items.append(np.array(same, np.int64))
+        return texts, items
+
     def matches(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(text, item, edits) of all texts that hold an item within its bound."""
         runs = _runs(words)
@@ -121,12 +148,13 @@ class Items:
         start = np.maximum(start, offsets[owner])
         _, first = np.unique(np.stack([owner, item, start]), axis=1, return_index=True) if len(item) else (None, np.zeros(0, np.int64))
         item, start, owner = item[first], start[first], owner[first]
-        texts, items, edits = [], [], []
-        for at in range(0, len(item), 20_000):
-            i, s, o = item[at : at + 20_000], start[at : at + 20_000], owner[at : at + 20_000]
+        texts, items = self._whole_texts(words, offsets)
+        edits = [np.zeros(len(part), np.int64) for part in texts]
+        for some in size_blocks(self.sizes[item]):
+            i, s, o = item[some], start[some], owner[some]
             near = self.candidates(words, s, np.minimum(s + self.sizes[i], offsets[o + 1]), i)
             i, s, o = i[near], s[near], o[near]
-            bound = (self.sizes[i] * self.max_edits).astype(np.int64)
+            bound = self.bounds[i]
             found = self.distances(words, np.maximum(s - bound, offsets[o]), np.minimum(s + self.sizes[i] + bound, offsets[o + 1]), i)
             good = found <= bound
             texts.append(o[good])
@@ -143,21 +171,27 @@ def find_benchmark_passages(
 
     Words are compared without case and outer punctuation. A match leaves ``RUN`` neighbouring words of the item unchanged
     (as long as ``max_edits`` is at most 0.2), so windows are laid where a document and an item share such a run. Items of fewer
-    than ``min_words`` words, or without id, are left out: they occur by chance. The benchmark must be a test set of limited size,
-    at most ``MOST_ITEM_WORDS`` words, which is checked. Null and empty texts match nothing, repeated rows give one result, and
-    documents without id none. Other columns are not read.
+    than ``min_words`` words must occur without edits, and those of one or two words, which occur by chance, must be a whole text.
+    Items without id are left out. Tasks get ``MOST_ITEM_WORDS`` words of the benchmark at once; a larger one is searched for in
+    several passes. Null and empty texts match nothing, repeated rows give one result, and documents without id none. Other columns
+    are not read.
     """
     if max_edits > 0.2:
         raise ValueError("max_edits over 0.2 may leave no run of words unchanged")
     rows = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
-    if (rows.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0) > MOST_ITEM_WORDS:
-        raise ValueError("the benchmark is too large to send to every task")
-    table = rows.orderBy("item_id", "text").toArrow().combine_chunks()
+    parts = -(-(rows.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 1) // MOST_ITEM_WORDS)
+    texts = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
+    found = [_passages(texts, rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part), max_edits, min_words) for part in range(parts)]
+    return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
+
+
+def _passages(docs: DataFrame, benchmark: DataFrame, max_edits: float, min_words: int) -> DataFrame:
+    """Matches of one part of the benchmark, which goes to every task."""
+    table = benchmark.orderBy("item_id", "text").toArrow().combine_chunks()
     texts = table.column("text").combine_chunks()
     words, offsets = bare_words(texts if isinstance(texts, pa.Array) else pa.array(texts.to_pylist(), pa.string()))
-    long = np.diff(offsets) >= min_words
-    kept = np.repeat(long, np.diff(offsets))
-    items = Items(table.column("item_id").to_numpy()[long], words[kept], np.concatenate([[0], np.cumsum(np.diff(offsets)[long])]).astype(np.int64), max_edits)
+    sizes = np.diff(offsets)
+    items = Items(table.column("item_id").to_numpy()[sizes > 0], words, np.concatenate([[0], np.cumsum(sizes[sizes > 0])]).astype(np.int64), max_edits, min_words)
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,8 +199,7 @@ def find_benchmark_passages(
             text, item, edits = shared.value.matches(*bare_words(batch.column("text")))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text)), pa.array(shared.value.ids[item], pa.int64()), pa.array(edits, pa.int32())], ["doc_id", "item_id", "edits"])
 
-    rows = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(found, "doc_id bigint, item_id bigint, edits int").groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
+    return docs.mapInArrow(found, "doc_id bigint, item_id bigint, edits int")
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,24 +22,37 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-# A value of at least eight characters, with up to forty characters of what stands before it on its line.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{12,512}+(?![A-Za-z0-9+/_@-])"
+# A value of at least twelve characters.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{12,}+(?![A-Za-z0-9+/_@-])"
 KEY_NAMES = ("token", "secret", "password", "passwd", "pwd", "api_key", "apikey", "access_key", "auth", "credential")
+LIST_SPANS = 128
 KINDS = ("email", "ip", "card", "phone", "secret")
 
 
 def _spans(text: Column, pattern: str) -> Column:
-    """Non-overlapping matches from the left, as (start, end, found) in code points."""
+    """Non-overlapping matches from the left, as (start, end, found) in code points.
+
+    Spans are gathered in lists of ``LIST_SPANS``, so that adding one never copies all that a long text had before.
+    """
     found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    empty = F.array().cast("array<struct<start:int,end:int,found:string>>")
+    span = "struct<start:int,end:int,found:string>"
+    empty, none = F.array().cast(f"array<{span}>"), F.array().cast(f"array<array<{span}>>")
 
     def step(state: Column, item: Column) -> Column:
         start = state["at"] + F.char_length(item["between"])
         end = start + F.char_length(item["found"])
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), item["found"].alias("found")))).alias("spans"))
+        spans = F.concat(state["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), item["found"].alias("found"))))
+        return F.struct(end.alias("at"), spans.alias("spans"), state["full"].alias("full"))
+
+    def next_list(state: Column, items: Column) -> Column:
+        begun = F.struct(state["at"].alias("at"), empty.alias("spans"), F.concat(state["full"], F.array(state["spans"])).alias("full"))
+        return F.aggregate(items, begun, step)
 
     pairs = F.filter(F.arrays_zip(found.alias("found"), between.alias("between")), lambda p: p["found"].isNotNull())
-    return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda s: s["spans"])).otherwise(empty)
+    cut = F.transform(F.array(pairs), lambda all_: F.transform(F.sequence(F.lit(1), F.size(all_), F.lit(LIST_SPANS)), lambda at: F.slice(all_, at, LIST_SPANS)))[0]
+    begin = F.struct(F.lit(0).alias("at"), empty.alias("spans"), none.alias("full"))
+    gathered = F.aggregate(cut, begin, next_list, lambda s: F.flatten(F.concat(s["full"], F.array(s["spans"]))))
+    return F.when(F.regexp_like(text, F.lit(pattern)), gathered).otherwise(empty)
 
 
 def _digits(found: Column) -> Column:
@@ -59,13 +72,16 @@ def _small_parts(found: Column) -> Column:
 
 
 def _candidates(text: Column) -> Column:
-    """Possible credentials: (start, end, found, before), where before is the text right ahead of the value."""
-    has_digit = lambda s: F.regexp_like(s["found"], F.lit("[0-9]"))
-    return F.transform(
-        F.filter(_spans(text, CANDIDATE), has_digit),
+    """Possible credentials: (start, end, found, before), where before is the text right ahead of the value.
+
+    A value without digits must have a key's name before it, or all long words would count.
+    """
+    possible = lambda s: F.regexp_like(s["found"], F.lit("[0-9]")) | F.regexp_like(s["before"], F.lit("(?:" + "|".join(KEY_NAMES) + ")[\"' ]{0,2}[=:][\"' ]{0,2}$"))
+    return F.filter(F.transform(
+        _spans(text, CANDIDATE),
         lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["found"].alias("found"),
                            F.lower(F.substring(text, F.greatest(s["start"] - 24, F.lit(0)) + 1, F.least(s["start"], F.lit(24)))).alias("before")),
-    )
+    ), possible)
 
 
 def _votes() -> dict[str, Column]:

@@ -196,6 +196,41 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == want
 
 
+@pytest.mark.parametrize("rate", [0, 0.1, 0.2])
+def test_edited_items_are_found_again(spark, rate):
+    """Of made-up items of many lengths with random word edits, nearly all are found, and nothing else."""
+    draw = random.Random(int(rate * 10))
+    vocabulary = [f"w{k}" for k in range(3000)]
+    items = [draw.choices(vocabulary, k=draw.choice([3, 7, 8, 20, 60, 400])) for _ in range(300)]
+    texts = []
+    for item in items:
+        words = list(item)
+        for _ in range(int(rate * len(item)) if len(item) >= 8 else 0):
+            at = draw.randrange(len(words))
+            words[at : at + draw.choice([1, 1, 0])] = draw.choices(vocabulary, k=draw.choice([0, 1]))
+        texts.append(" ".join(draw.choices(vocabulary, k=30) + words + draw.choices(vocabulary, k=30)))
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_benchmark_passages(table(spark, texts), benchmark).collect()}
+    right = {(k, k) for k in range(300)}
+    assert found <= right and len(found) >= (300 if rate == 0 else 285)
+
+
+def test_short_items_and_large_benchmarks(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "MOST_ITEM_WORDS", 4)  # several passes
+    benchmark = spark.createDataFrame([(1, "who is it"), (2, "Paris"), (3, "two words"), (4, None), (5, "")], "item_id bigint, text string")
+    texts = ["so who is it then", "who was it", "paris!", "in Paris", "Two words.", "two other words", ""]
+    found = decontaminate.find_benchmark_passages(table(spark, texts), benchmark).collect()
+    assert {tuple(r) for r in found} == {(0, 1, 0), (2, 2, 0), (4, 3, 0)}
+    assert not decontaminate.find_benchmark_passages(table(spark, texts), benchmark.where("item_id > 9")).collect()
+
+
+def test_many_spans_take_time_in_proportion(spark):
+    texts = ["".join(f"+1 555 010 {k % 10_000:04d}, " for k in range(n)) for n in (1, 127, 128, 129, 20_000)]
+    rows = by_id(personal_data.find_personal_data(table(spark, texts)))
+    for k, n in enumerate((1, 127, 128, 129, 20_000)):
+        assert [tuple(s) for s in rows[k]["phone"]] == [(17 * j, 17 * j + 15) for j in range(n)]
+
+
 def test_quality_is_learnt_and_held_out_rows_are_right(spark):
     texts = [prose(k, 40) if k % 2 else " ".join(w + "***" for w in prose(k, 40).split()) for k in range(200)]
     docs = table(spark, texts + [None, ""])
