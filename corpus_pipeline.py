@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents left so far and the folder of the other tables, and returns a DataFrame. Stages are
 written as Parquet in between, so a lost machine costs one stage at most.
+
+No stage fails on null or empty texts, repeated rows, empty tables or further columns. Documents without words share nothing with
+others, so only the quality filter can drop them; rows that repeat an id are judged alike.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut multi-line chunks that another document keeps; the recorded length follows the text."""
     cut = drop_repeated_chunks(docs)
+    if "n_chars" not in docs.columns:
+        return cut.select(docs.columns)
     length = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
