@@ -51,6 +51,9 @@ def selected_studies(tables: RawTables, wanted: dict[str, list[str]], least_cell
 
 
 def load_catalog_selection(spark: SparkSession, base_dir: str, wanted: dict[str, list[str]] | None = None,
-                           predicate: str | None = "lower(trim(sex)) IN ('female', 'f')", genes: list[str] | None = None) -> DataFrame:
-    """One merged matrix of the browser datasets with the wanted facets, cut down to cells that pass a metadata predicate."""
+                           predicate: str | None = None, genes: list[str] | None = None) -> DataFrame:
+    """One merged matrix of the browser datasets with the wanted facets.
+
+    ``predicate`` (over the curation targets) and ``genes`` cut it down; cells without attached metadata fail any predicate.
+    """
     return load_selection(spark, base_dir, selected_studies(RawTables(spark, base_dir), wanted or SUBSTRING_DEFAULTS), predicate, genes)
