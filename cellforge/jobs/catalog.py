@@ -1,4 +1,7 @@
-"""Catalog jobs: snapshot, summaries, flattening, tree expansion, facet searches and download plans."""
+"""Catalog jobs: snapshot, summaries, flattening, tree expansion, facet searches and download plans.
+
+Snapshots and reports are stored under ``out_dir``, or in a new folder under the session's checkpoint folder.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellforge.operators import catalog as C
+from cellforge.plans.storage import table_folder, write_report, write_version
 from cellforge.sources.tables import RawTables
 
 # Default wanted values of each search, as a user of the catalogs would start.
@@ -20,9 +24,9 @@ def _entries(spark, base_dir) -> DataFrame:
     return RawTables(spark, base_dir).portal_entries
 
 
-def build_catalog_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Deduplicated catalog snapshot with parsed cell counts and tokenised facets."""
-    return C.build_catalog_index(_entries(spark, base_dir))
+def build_catalog_index(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Deduplicated catalog with parsed cell counts and tokenised facets, stored as the next snapshot."""
+    return write_version(C.build_catalog_index(_entries(spark, base_dir)), table_folder(spark, "catalog_index", out_dir))
 
 
 def cell_count_range(spark: SparkSession, base_dir: str, lo: int | None = 1000, hi: int | None = 100_000
@@ -91,9 +95,11 @@ def celltype_composition(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.celltype_composition(_entries(spark, base_dir))
 
 
-def facet_filter_substring(spark: SparkSession, base_dir: str, wanted: dict | None = None) -> DataFrame:
-    """Browser leaves whose facets contain any wanted text."""
-    return C.facet_filter_substring(C.inherit_parent(_entries(spark, base_dir)), wanted or SUBSTRING_DEFAULTS)
+def facet_filter_substring(spark: SparkSession, base_dir: str, wanted: dict | None = None, out_dir: str | None = None) -> DataFrame:
+    """Browser leaves whose facets contain any wanted text; texts that no leaf contains are reported."""
+    leaves, wanted = C.inherit_parent(_entries(spark, base_dir)), wanted or SUBSTRING_DEFAULTS
+    write_report(C.unmatched_substrings(leaves, wanted), "facet_filter_substring", out_dir)
+    return C.facet_filter_substring(leaves, wanted)
 
 
 def facet_filter_exact(spark: SparkSession, base_dir: str, wanted: dict | None = None) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Curation jobs: column matching, ontology mapping, validation, registry snapshots and exports."""
+"""Curation jobs: column matching, ontology mapping, validation, registry snapshots and exports.
+
+Verdicts, snapshots and reports are stored under ``out_dir``, or in a new folder under the session's checkpoint folder.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +13,8 @@ from cellforge.jobs.qc import qc_cells
 from cellforge.operators import curate as CU
 from cellforge.operators import genes as G
 from cellforge.operators import matrix as M
+from cellforge.plans.storage import table_folder, write_report, write_version
+from cellforge.session import stage_table
 from cellforge.sources.tables import RawTables
 
 DEFAULT_FACET_COLUMNS = ["tissue_original", "sex", "disease_original"]
@@ -48,19 +53,25 @@ def standalone_gene_tables(t: RawTables) -> tuple[DataFrame, DataFrame, DataFram
     return species, known, deduped
 
 
-def validate_terms(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Metadata values and gene ids missing from the registries."""
+def validate_terms(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Metadata values and gene ids missing from the registries. The table ``validated`` tells which studies have none."""
     t = RawTables(spark, base_dir)
     mapped = _mapped(t)
     cells = CU.curated_cells(mapped, CU.map_ontology(mapped, t.ontology_terms))
     _, known, deduped = standalone_gene_tables(t)
-    return CU.validate_terms(cells, t.ontology_terms, deduped, known, t.symbol_hits)
+    invalid = stage_table(CU.validate_terms(cells, t.ontology_terms, deduped, known, t.symbol_hits))
+    studies = t.annotations.select("dataset_id").union(t.features.select("dataset_id")).distinct()
+    failed = invalid.select("dataset_id", F.lit(False).alias("validated")).distinct()
+    verdicts = studies.join(failed, "dataset_id", "left").select("dataset_id", F.coalesce("validated", F.lit(True)).alias("validated"))
+    write_version(verdicts, table_folder(spark, "validated", out_dir))
+    return invalid
 
 
-def register_terms(spark: SparkSession, base_dir: str) -> DataFrame:
-    """New ontology snapshot with matched raw labels added as synonyms."""
+def register_terms(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """New snapshot of the ontology terms, with matched raw labels added as synonyms."""
     t = RawTables(spark, base_dir)
-    return CU.register_terms(t.ontology_terms, CU.map_ontology(_mapped(t), t.ontology_terms))
+    terms = CU.register_terms(t.ontology_terms, CU.map_ontology(_mapped(t), t.ontology_terms))
+    return write_version(terms, table_folder(spark, "ontology_terms", out_dir))
 
 
 def register_genes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,11 +92,13 @@ def artifact_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cell_facet_counts(spark: SparkSession, base_dir: str, organism: str = "human",
-                      columns: list[str] | None = None) -> DataFrame:
-    """Cells per combination of curated metadata values for studies of one organism."""
+                      columns: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
+    """Cells per combination of curated metadata values for studies of one organism. Columns that curation doesn't fill are reported."""
     t = RawTables(spark, base_dir)
     columns = columns or DEFAULT_FACET_COLUMNS
     usable = [c for c in columns if c in CU.COPIED_TARGETS]
+    ignored = [(c,) for c in columns if c not in usable]
+    write_report(spark.createDataFrame(ignored, "ignored_column string"), "cell_facet_counts", out_dir)
     species = G.species_by_markers(t.features).where(F.col("species") == organism).select("dataset_id")
     cells = _mapped(t).join(F.broadcast(species), "dataset_id", "left_semi")
     return cells.groupBy(*usable).agg(F.count("*").alias("num"))

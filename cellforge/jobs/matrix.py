@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellforge.operators import matrix as M
 from cellforge.operators.qc import QcChain
+from cellforge.plans.storage import fresh_work_dir
+from cellforge.session import stage_table
 from cellforge.sources.tables import RawTables
 
 # Default markers of the marker gate and gene list of the subset job: human and
@@ -121,11 +123,10 @@ def marker_gate(spark: SparkSession, base_dir: str, include: list[str] | None =
 
 
 def write_mtx_triplets(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Lines of each sample's 10x-style files; with ``out_dir`` also writes them gzip-compressed."""
+    """Write each sample's 10x-style files under ``out_dir``, or a new folder under the checkpoint folder, and return their lines."""
     t = RawTables(spark, base_dir)
-    lines = M.mtx_triplet_lines(t.entries, t.barcodes, t.features)
-    if out_dir is not None:
-        M.write_mtx_triplets(lines, out_dir)
+    lines = stage_table(M.mtx_triplet_lines(t.entries, t.barcodes, t.features))
+    M.write_mtx_triplets(lines, out_dir or fresh_work_dir(spark, "mtx"))
     return lines.select("dataset_id", "sample_id", "role", "text")
 
 

@@ -1,10 +1,14 @@
-"""Series sample-record jobs: characteristics, per-sample metadata, study summaries and runs."""
+"""Series sample-record jobs: characteristics, per-sample metadata, study summaries and runs.
+
+Samples and series that a job can't use go into a new folder under ``out_dir``, or under the session's checkpoint folder.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cellforge.operators import samples as S
+from cellforge.plans.storage import write_report
 from cellforge.sources.tables import RawTables
 
 
@@ -29,9 +33,11 @@ def study_sample_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def resolve_runs(spark: SparkSession, base_dir: str, series: list[str] | None = None,
-                 gsm: list[str] | None = None) -> DataFrame:
-    """Experiments and runs of selected series or samples."""
-    return S.resolve_runs(RawTables(spark, base_dir).sample_records, series, gsm)[0]
+                 gsm: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
+    """Experiments and runs of selected series or samples; those without runs are set aside."""
+    runs, rejects = S.resolve_runs(RawTables(spark, base_dir).sample_records, series, gsm)
+    write_report(rejects, "resolve_runs", out_dir)
+    return runs
 
 
 SPLIT_CHARACTERISTICS_SQL = """
@@ -64,7 +70,9 @@ FROM agg a LEFT JOIN pm USING (series_id, platform_id) LEFT JOIN sf USING (serie
 """
 
 
-def bulk_design(spark: SparkSession, base_dir: str, factor: str | None = None) -> DataFrame:
-    """Design rows (sample, factor, level) binding each manifest series' samples to a design factor."""
+def bulk_design(spark: SparkSession, base_dir: str, factor: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Design rows (sample, factor, level) binding each manifest series' samples to a design factor; samples without a level are set aside."""
     t = RawTables(spark, base_dir)
-    return S.bulk_design(t.sample_records, t.studies, factor)[0]
+    design, rejects = S.bulk_design(t.sample_records, t.studies, factor)
+    write_report(rejects, "bulk_design", out_dir)
+    return design

@@ -10,6 +10,7 @@ so the decision never funnels the catalog through one task.
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -292,23 +293,27 @@ def _clean_elements(arr: str) -> Column:
                        lambda x: F.lower(F.replace(x, F.lit(PARENT_MARK), F.lit(""))))
 
 
+def _facet_contains(facet: str, text: str) -> Column:
+    if facet in ("short_label", "sub_label"):
+        return F.lower(F.coalesce(F.col(facet), F.lit(""))).contains(text)
+    return F.coalesce(F.exists(_clean_elements(facet), lambda x: x.contains(text)), F.lit(False))
+
+
 def facet_filter_substring(rows: DataFrame, wanted: dict[str, list[str]]) -> DataFrame:
     """Names of browser leaves whose facet elements contain any wanted text (case-insensitive)."""
-    passes = {}
-    for facet, values in wanted.items():
-        vals = _lower_values(values)
-        if facet in ("short_label", "sub_label"):
-            text = F.lower(F.coalesce(F.col(facet), F.lit("")))
-            cond = F.lit(False)
-            for v in vals:
-                cond = cond | text.contains(v)
-        else:
-            cond = F.exists(_clean_elements(facet),
-                            lambda x: F.exists(F.array(*[F.lit(v) for v in vals]), lambda v: x.contains(v)))
-        passes[facet] = cond
+    passes = {facet: reduce(or_, (_facet_contains(facet, v) for v in _lower_values(values)), F.lit(False))
+              for facet, values in wanted.items()}
     return _select_with_fallback(rows, passes, ["name"])
 
 
+def unmatched_substrings(rows: DataFrame, wanted: dict[str, list[str]]) -> DataFrame:
+    """Wanted (facet, value) pairs whose value is part of no element of that facet in any row."""
+    found = [F.struct(F.lit(facet).alias("facet"), F.lit(v).alias("value"), F.bool_or(_facet_contains(facet, v.lower())).alias("found"))
+             for facet, values in wanted.items() for v in sorted(set(values))]
+    pairs = F.array(*found) if found else F.array().cast("array<struct<facet:string,value:string,found:boolean>>")
+    return rows.agg(F.count("*"), pairs.alias("pairs")).select(F.inline("pairs")).where("found is not true").select("facet", "value")
+
+
 def facet_filter_exact(rows: DataFrame, wanted: dict[str, list[str]]) -> DataFrame:
     """Names of browser leaves whose facet elements equal a wanted value (case-insensitive)."""
     passes = {}

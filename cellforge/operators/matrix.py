@@ -8,10 +8,17 @@ are bounded by the number of genes, so no group can grow with a study's size.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellforge.functions.columns import CELL_KEY, ENTRY_KEY, cell_id, feature_name, is_finite
+from cellforge.session import stage_table
 
 
 def distinct_layer(entries: DataFrame, layer: str | None = "X") -> DataFrame:
@@ -374,6 +381,7 @@ def _number_text(v):
 
 
 MTX_BANNER = "%%MatrixMarket matrix coordinate real general"
+MTX_FILES = {"matrix": "matrix.mtx.gz", "barcodes": "barcodes.tsv.gz", "features": "features.tsv.gz"}
 
 
 def mtx_triplet_lines(entries: DataFrame, barcodes: DataFrame, features: DataFrame) -> DataFrame:
@@ -406,21 +414,51 @@ def mtx_triplet_lines(entries: DataFrame, barcodes: DataFrame, features: DataFra
     return feat_lines.unionByName(bar_lines).unionByName(banner).unionByName(size).unionByName(body)
 
 
-def write_mtx_triplets(lines: DataFrame, out_dir: str) -> None:
-    """Write gzip-compressed 10x-style files, one folder per study, sample and role.
-
-    Lines are clustered by (study, sample, role) and sorted by their line key
-    within each file, so headers precede entries and barcodes keep line order.
+def _write_sample_files(out_dir: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Write lines that come sorted by file. A file gets its name when it is whole, so a repeated task leaves no half file."""
+
+    def run(batches):
+        files, root = FileSystem.from_uri(out_dir)
+        current = stream = None
+        n_lines = 0
+
+        def finish():
+            stream.close()
+            files.move(f"{current[2]}.{token}", current[2])
+            return pa.RecordBatch.from_pylist([dict(zip(("dataset_id", "sample_id", "path"), current), n_lines=n_lines)])
+
+        token = f"{uuid.uuid4().hex}.part"
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            same = rows.select(["dataset_id", "sample_id", "role"]).to_pandas()
+            starts = [0, *(same != same.shift()).any(axis=1).to_numpy().nonzero()[0][1:].tolist(), len(same)] if len(same) else [0]
+            for start, end in zip(starts, starts[1:]):
+                dataset, sample, role = same.iloc[start]
+                folder = f"{root}/dataset_id={quote(dataset, safe='')}/sample_id={quote(sample, safe='')}"
+                key = (dataset, sample, f"{folder}/{MTX_FILES[role]}")
+                if key != current:
+                    if stream is not None:
+                        yield finish()
+                    files.create_dir(folder, recursive=True)
+                    current, n_lines = key, 0
+                    stream = files.open_output_stream(f"{key[2]}.{token}", compression="gzip")
+                stream.write("".join(f"{line}\n" for line in rows["text"][start:end].to_pylist()).encode())
+                n_lines += end - start
+        if stream is not None:
+            yield finish()
+
+    return run
+
+
+def write_mtx_triplets(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write each sample's 10x-style files, gzip-compressed, to its own folder, and return them with their numbers of lines.
+
+    A file's lines go to one task, which holds a batch of them at a time. ``out_dir`` is a path or URI that all machines share.
     """
-    (
-        lines.repartition("dataset_id", "sample_id", "role")
-        .sortWithinPartitions("dataset_id", "sample_id", "role", "line_key")
-        .select("dataset_id", "sample_id", "role", "text")
-        .write.mode("overwrite")
-        .partitionBy("dataset_id", "sample_id", "role")
-        .option("compression", "gzip")
-        .text(out_dir)
-    )
+    ordered = lines.repartition("dataset_id", "sample_id", "role").sortWithinPartitions("dataset_id", "sample_id", "role", "line_key")
+    written = ordered.select("dataset_id", "sample_id", "role", "text").mapInArrow(
+        _write_sample_files(out_dir), "dataset_id string, sample_id string, path string, n_lines long")
+    return stage_table(written)
 
 
 TILE = 65_536  # minor-axis positions that one packed row covers

@@ -27,6 +27,27 @@ def write_partitioned(df: DataFrame, path: str, key: str = "dataset_id") -> None
     df.repartition(F.col(key), share).write.partitionBy(key).parquet(path)
 
 
+def versions(spark: SparkSession, folder: str, whole: bool = True) -> list[int]:
+    """Numbers of a table's versions in ``folder``: those that were written to their end, or all."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "*", *(["_SUCCESS"] if whole else [])))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    paths = [status.getPath().getParent() if whole else status.getPath() for status in found]
+    return [int(path.getName()) for path in paths]
+
+
+def last_version(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The last version that was written to its end, or None before the first."""
+    whole = versions(spark, folder)
+    return spark.read.parquet(os.path.join(folder, str(max(whole)))) if whole else None
+
+
+def write_version(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as the next version of a table and return it as stored. Readers see the version before until this one is whole."""
+    path = os.path.join(folder, str(max(versions(df.sparkSession, folder, whole=False), default=0) + 1))
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class StudyStore:
     """Tables of studies under one folder. A run replaces all tables of the studies that it processed in one step.
 
@@ -39,17 +60,9 @@ class StudyStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
-    def _manifests(self, whole: bool) -> list[int]:
-        """Numbers of the manifests, or of those that were written to their end."""
-        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, "manifest", "*", *(["_SUCCESS"] if whole else [])))
-        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
-        paths = [status.getPath().getParent() if whole else status.getPath() for status in found]
-        return [int(path.getName()) for path in paths]
-
     def studies(self) -> DataFrame | None:
         """Rows (dataset_id, version), or None before the first run."""
-        whole = self._manifests(whole=True)
-        return self.spark.read.parquet(os.path.join(self.root, "manifest", str(max(whole)))) if whole else None
+        return last_version(self.spark, os.path.join(self.root, "manifest"))
 
     def replace(self, tables: dict[str, DataFrame], studies: DataFrame) -> None:
         """Store ``tables`` as all that there is of ``studies`` (their ``dataset_id``); other studies stay as they are."""
@@ -59,7 +72,7 @@ class StudyStore:
         now = studies.select("dataset_id").distinct().withColumn("version", F.lit(version))
         if before is not None:
             now = now.unionByName(before.join(now.select("dataset_id"), "dataset_id", "left_anti"))
-        now.coalesce(1).write.parquet(os.path.join(self.root, "manifest", str(max(self._manifests(whole=False), default=0) + 1)))
+        write_version(now.coalesce(1), os.path.join(self.root, "manifest"))
 
     def read(self, table: str) -> DataFrame | None:
         """The current rows of a table, or None when no study ever had any."""
@@ -106,6 +119,11 @@ def fresh_work_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(ensure_checkpoint_dir(spark), label, uuid.uuid4().hex)
 
 
+def table_folder(spark: SparkSession, name: str, out_dir: str | None) -> str:
+    """The folder of a stored table under ``out_dir``, or a new one under the session's checkpoint folder."""
+    return os.path.join(out_dir, name) if out_dir else fresh_work_dir(spark, name)
+
+
 def write_report(df: DataFrame, name: str, out_dir: str | None = None) -> str:
     """Store what a job sets aside in a new folder and return its path."""
     path = os.path.join(out_dir, name, uuid.uuid4().hex) if out_dir else fresh_work_dir(df.sparkSession, name)

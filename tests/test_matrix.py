@@ -1,3 +1,7 @@
+import glob
+import gzip
+import os
+
 import pandas as pd
 
 from cellforge.jobs import matrix
@@ -90,9 +94,15 @@ def test_write_mtx_triplets_round_trip(spark, sf0001, tmp_path):
     lines = matrix.write_mtx_triplets(spark, sf0001, out)
     back = spark.read.text(out)
     assert back.count() == lines.count()
-    header = [r.value for r in spark.read.text(f"{out}/*/*/role=matrix").collect()
-              if r.value.startswith("%%MatrixMarket")]
-    assert header and all(h == M.MTX_BANNER for h in header)
+    stored = {(r["dataset_id"], r["sample_id"]) for r in lines.select("dataset_id", "sample_id").distinct().collect()}
+    folders = glob.glob(f"{out}/dataset_id=*/sample_id=*")
+    assert len(folders) == len(stored)
+    for folder in folders:
+        assert sorted(os.listdir(folder)) == ["barcodes.tsv.gz", "features.tsv.gz", "matrix.mtx.gz"]
+        text = {name: gzip.open(f"{folder}/{name}", "rt").read().splitlines() for name in os.listdir(folder)}
+        banner, size, *entries = text["matrix.mtx.gz"]
+        assert banner == M.MTX_BANNER
+        assert size == f"{len(text['features.tsv.gz'])} {len(text['barcodes.tsv.gz'])} {len(entries)}"
 
 
 def test_marker_gate_ignores_markers_absent_from_sample(spark):
