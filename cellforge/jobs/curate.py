@@ -13,7 +13,7 @@ from cellforge.jobs.qc import qc_cells
 from cellforge.operators import curate as CU
 from cellforge.operators import genes as G
 from cellforge.operators import matrix as M
-from cellforge.plans.storage import table_folder, write_report, write_version
+from cellforge.plans.storage import append, read_or_none, table_folder, write_report, write_version
 from cellforge.session import stage_table
 from cellforge.sources.tables import RawTables
 
@@ -74,11 +74,15 @@ def register_terms(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     return write_version(terms, table_folder(spark, "ontology_terms", out_dir))
 
 
-def register_genes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Gene ids used by the studies that the species' registry lacks."""
+def register_genes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Gene ids used by the studies that the species' registry lacks. They are appended to the table ``gene_registry``, which counts as known in later runs."""
     t = RawTables(spark, base_dir)
     _, known, deduped = standalone_gene_tables(t)
-    return CU.register_genes(deduped, known, t.symbol_hits)
+    folder, used = table_folder(spark, "gene_registry", out_dir), CU.register_genes(deduped, known, t.symbol_hits)
+    stored = read_or_none(spark, folder)
+    new = stage_table(used if stored is None else used.join(stored, ["species", "ensembl_id"], "left_anti"))
+    append(new, folder)
+    return new
 
 
 def stringify_obs(spark: SparkSession, base_dir: str) -> DataFrame:

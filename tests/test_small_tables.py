@@ -5,7 +5,7 @@ import math
 
 import pytest
 
-from cellforge.jobs import catalog, landing, matrix, qc, reads
+from cellforge.jobs import catalog, curate, landing, matrix, qc, reads
 from cellforge.sources.tables import SCHEMAS
 from tables import barcodes, entry, features, write_tables
 
@@ -172,3 +172,24 @@ def test_browser_leaves(spark, files):
     (leaf,) = catalog.inherit_parent(spark, files).collect()
     assert (leaf["name"], leaf["short_label"], leaf["sub_label"], leaf["organisms"], leaf["body_parts"]) == ("top/leaf", "Top", "Leaf", ["human|parent"], ["eye"])
     assert rows(catalog.celltype_composition(spark, files), "name", "cell_type", "num") == [("alone", None, None), ("top/leaf", "k1", 1000), ("top/leaf", "rod", None)]
+
+
+def test_atlas_compositions(spark):
+    atlas = lambda entry_id, assay, organism: raw("portal_entries", portal="atlas", entry_id=entry_id, crawled_at=EARLY, assays=[assay], organisms=[organism], body_parts=["lung"], composition=[("0", "T cell", "1,234")])
+    folder = write_tables(spark, {"portal_entries": [atlas("SRA1_SRS1", "SMART-seq2", "Mus musculus"), atlas("SRA1_SRS2", "10x chromium", "Mus musculus"), atlas("SRA2_SRS3", "Smart-seq2", "Homo sapiens")]})
+    assert rows(catalog.composition_filter(spark, folder), "sra", "srs", "cluster", "cell_type", "cells") == [("SRA1", "SRS1", "0", "T cell", 1234)]
+    assert catalog.composition_filter(spark, folder, srs=["SRS3"]).count() == 0
+
+
+def test_subsets_and_new_genes(spark, tmp_path):
+    cell = [f"S__{b[3]}" for b in barcodes("D", "S", 2)]
+    folder = write_tables(spark, {
+        "matrix_entries": [entry("D", "S", g, c, 10 * g + c) for g in (1, 2) for c in (1, 2)], "cell_barcodes": barcodes("D", "S", 2),
+        "gene_features": features("D", ["A1BG", "other"]) + features("E", ["ENSG7", "ENSG8"], ["ENSG7", "ENSG8"]),
+        "cell_annotations": [("D", cell[0], {"sex": " Female", "orig.ident": "a", "more": "x"}), ("D", cell[1], {"sex": "male", "orig.ident": "b"})],
+        "symbol_hits": [("human", "A1BG", 1, "ENSG1"), ("human", "X", 1, "ENSG7")]})
+    (kept,) = curate.subset_dataset(spark, folder).collect()
+    assert tuple(kept) == ("D", cell[0], "A1BG", 11.0, {"orig.ident": "a"})
+    assert rows(curate.register_genes(spark, folder, out_dir=str(tmp_path))) == [("human", "ENSG8")]
+    assert rows(curate.register_genes(spark, folder, out_dir=str(tmp_path))) == []
+    assert rows(spark.read.parquet(f"{tmp_path}/gene_registry")) == [("human", "ENSG8")]
