@@ -42,7 +42,7 @@ def preview_matrix(spark: SparkSession, base_dir: str, k: int = 6, m: int = 4) -
 def log_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log-normalised layer of each study's count layer."""
     chain = QcChain(RawTables(spark, base_dir), materialize="none")
-    return M.log_normalize(chain.finite_entries)
+    return M.log_normalize(chain.entries)
 
 
 def unique_feature_names(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -109,18 +109,21 @@ def preview_matrix(entries: DataFrame, barcodes: DataFrame, features: DataFrame,
     )
 
 
-def log_normalize(finite_entries: DataFrame) -> DataFrame:
-    """log2(v / size factor + 1) per entry; size factor = cell total / mean positive cell total of the study."""
-    totals = finite_entries.groupBy(*CELL_KEY).agg(F.sum("value").alias("total"))
-    positive = totals.where(F.col("total") > 0)
-    mean_total = positive.groupBy("dataset_id").agg(F.avg("total").alias("mean_total"))
-    sf = positive.join(F.broadcast(mean_total), "dataset_id").select(
-        *CELL_KEY, (F.col("total") / F.col("mean_total")).alias("sf")
-    )
-    out = finite_entries.join(sf, CELL_KEY)
-    return out.select(
+def log_normalize(entries: DataFrame) -> DataFrame:
+    """log2(v / size factor + 1) per entry; size factor = cell total / mean positive cell total of the study.
+
+    Cells with a NaN or infinite value, or without a positive total, are left out. Each cell's total is a window over its own
+    entries, at most one a gene, so entries that are partitioned by cell are not moved again.
+    """
+    finite = F.bool_and(is_finite("value"))
+    totals = entries.groupBy(*CELL_KEY).agg(F.sum("value").alias("total"), finite.alias("finite"))
+    mean_total = totals.where("finite and total > 0").groupBy("dataset_id").agg(F.avg("total").alias("mean_total"))
+    cell = Window.partitionBy(*CELL_KEY)
+    kept = entries.withColumns({"total": F.sum("value").over(cell), "finite": finite.over(cell)}).where("finite and total > 0")
+    size_factor = F.col("total") / F.col("mean_total")
+    return kept.join(F.broadcast(mean_total), "dataset_id").select(
         *CELL_KEY, "gene_index", F.lit("logcounts").alias("layer"),
-        F.when(F.col("value") == 0, F.lit(0.0)).otherwise(F.log2(F.col("value") / F.col("sf") + 1)).alias("value"),
+        F.when(F.col("value") == 0, F.lit(0.0)).otherwise(F.log2(F.col("value") / size_factor + 1)).alias("value"),
     )
 
 

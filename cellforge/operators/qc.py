@@ -146,9 +146,14 @@ class QcChain:
             return stage_bucketed(entries, CELL_KEY)
         return self._stage(entries)
 
+    @cached_property
+    def entry_cells(self) -> DataFrame:
+        """Cells with count-layer entries, and whether all their values are finite."""
+        return self._stage(self.entries.groupBy(*CELL_KEY).agg(F.bool_and(is_finite("value")).alias("finite")))
+
     @cached_property
     def nonfinite_cells(self) -> DataFrame:
-        return self._stage(self.entries.where(~is_finite("value")).select(*CELL_KEY).distinct())
+        return self.entry_cells.where(~F.col("finite")).select(*CELL_KEY)
 
     @cached_property
     def finite_entries(self) -> DataFrame:
@@ -158,7 +163,7 @@ class QcChain:
     @cached_property
     def cells_before(self) -> DataFrame:
         """Barcode lines of samples with count-layer entries, less cells with non-finite values."""
-        samples = self.entries.select("dataset_id", "sample_id").distinct()
+        samples = self.entry_cells.select("dataset_id", "sample_id").distinct()
         lines = (
             self.t.barcodes.dropDuplicates(["dataset_id", "sample_id", "line_no"])
             .select("dataset_id", "sample_id", F.col("line_no").alias("cell_index"), "barcode")
@@ -180,7 +185,7 @@ class QcChain:
     @cached_property
     def cell_entries(self) -> DataFrame:
         """Finite entries of known cells (barcode lines)."""
-        return self.finite_entries.join(self.cells_before.select(*CELL_KEY), CELL_KEY, "left_semi")
+        return self.entries.join(self.cells_before.select(*CELL_KEY), CELL_KEY, "left_semi")
 
     @cached_property
     def genes_nonempty(self) -> DataFrame:
@@ -206,7 +211,10 @@ class QcChain:
 
     @cached_property
     def first_cell_pass(self) -> DataFrame:
-        """One pass over the entries per cell: total over non-empty genes and detected mapped genes."""
+        """One pass over the entries per cell: total over non-empty genes and detected mapped genes.
+
+        Cells without a barcode line or with non-finite values are still in it.
+        """
         flags = (
             self.genes_nonempty.select("dataset_id", "gene_index")
             .join(
@@ -215,7 +223,7 @@ class QcChain:
                 ["dataset_id", "gene_index"], "left",
             )
         )
-        e = self.cell_entries.join(flags, ["dataset_id", "gene_index"])
+        e = self.entries.join(flags, ["dataset_id", "gene_index"])
         detected = F.col("mapped").isNotNull() & (count_of("value") > 0)
         return e.groupBy(*CELL_KEY).agg(
             F.sum("value").alias("cell_total"),
@@ -232,8 +240,8 @@ class QcChain:
     def clean_entries(self) -> DataFrame:
         """Entries left after the non-finite and empty clean-ups (raw values)."""
         return (
-            self.cell_entries.join(self.genes_nonempty.select("dataset_id", "gene_index"),
-                                   ["dataset_id", "gene_index"], "left_semi")
+            self.entries.join(self.genes_nonempty.select("dataset_id", "gene_index"),
+                              ["dataset_id", "gene_index"], "left_semi")
             .join(self.cells_nonempty.select(*CELL_KEY), CELL_KEY, "left_semi")
         )
 
@@ -257,7 +265,7 @@ class QcChain:
         """Rounded counts of the cell filter's cells on mapped, de-duplicated genes."""
         genes = self.deduped_genes.select("dataset_id", F.col("line_no").alias("gene_index"), "ensembl_id")
         return (
-            self.cell_entries.join(self.kept_by_cell_filter.select(*CELL_KEY), CELL_KEY, "left_semi")
+            self.entries.join(self.kept_by_cell_filter.select(*CELL_KEY), CELL_KEY, "left_semi")
             .join(genes, ["dataset_id", "gene_index"])
             .withColumn("count", count_of("value"))
         )
