@@ -71,35 +71,59 @@ def _deal(width: int, buckets: int):
     return rows
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """Of one bucket: its documents, and for each text those of its shingles that another text holds as well."""
+def _unpacked(table: pa.Table) -> dict[int, list[np.ndarray]]:
+    """Texts, sizes and values of packed rows, for each kind."""
     held = {k: ([], [], []) for k in (DOCUMENT, SHARED, OPEN)}
     for kind, text, size, length, value in zip(*(table.column(c).to_pylist() for c in ("kind", "text", "size", "length", "value"))):
         times = np.frombuffer(length, np.int32)
         held[kind][0].append(np.repeat(np.frombuffer(text, np.int64), times))
         held[kind][1].append(np.repeat(np.frombuffer(size, np.int32), times))
         held[kind][2].append(np.frombuffer(value, np.int64))
-    join = lambda kind: [np.concatenate(p) if p else np.zeros(0, np.int64) for p in held[kind]]
-    text, size, ids = join(DOCUMENT)
-    out = [pa.table({"doc_id": pa.array(ids, pa.int64()), "text": pa.array(text, pa.int64()), "size": pa.array(size, pa.int32()), "shared": pa.nulls(len(ids), pa.binary())})]
-    text, size, token = join(OPEN)
+    return {kind: [np.concatenate(p) if p else np.zeros(0, np.int64) for p in parts] for kind, parts in held.items()}
+
+
+def _distinct(text: np.ndarray, size: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shingles sorted by text, each once."""
+    order = np.lexsort((token, text))
+    text, size, token = text[order], size[order], token[order]
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (token[1:] != token[:-1])
+    return text[new], size[new], token[new]
+
+
+def _shared(table: pa.Table, buckets: int) -> pa.Table:
+    """Of one bucket: its documents, and for each text those of its shingles that another text holds as well.
+
+    The shingles are packed into one row for each bucket that gathers texts, so the rows don't grow with the shared shingles.
+    """
+    held = _unpacked(table)
+    text, size, ids = held[DOCUMENT]
+    out = [pa.table({"doc_id": pa.array(ids, pa.int64()), "one_text": pa.array(text, pa.int64()), "one_size": pa.array(size, pa.int32())})]
+    text, size, token = held[OPEN]
     order = np.lexsort((text, token))
     text, size, token = text[order], size[order], token[order]
     first, times = _runs(token)
     differ = np.maximum.reduceat(text, first) != np.minimum.reduceat(text, first) if len(first) else np.zeros(0, bool)
     told = np.add.reduceat(size == 0, first) > 0 if len(first) else differ  # such an entry stands for several texts
     kept = np.repeat(differ | told, times) & (size > 0)
-    more = join(SHARED)
-    text, size, token = (np.concatenate([a[kept], b]) for a, b in zip((text, size, token), more))
-    order = np.lexsort((token, text))
-    text, size, token = text[order], size[order], token[order]
-    if len(text):
-        new = np.concatenate([[True], (text[1:] != text[:-1]) | (token[1:] != token[:-1])])  # copies in several batches
-        text, size, token = text[new], size[new], token[new]
-    first, times = _runs(text)
+    text, size, token = _distinct(*(np.concatenate([a[kept], b]) for a, b in zip((text, size, token), held[SHARED])))  # copies in several batches
+    home = (mix(text.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(home, kind="stable")
+    for at, n in zip(*_runs(home[order])):
+        mine = order[at : at + n]
+        run, length = _runs(text[mine])
+        packed = {"text": text[mine][run], "size": size[mine][run].astype(np.int32), "length": length.astype(np.int32), "value": token[mine]}
+        out.append(pa.table({"home": pa.array([int(home[mine[0]])], pa.int32()), "kind": pa.array([SHARED], pa.int32())} | {k: pa.array([p.tobytes()], pa.binary()) for k, p in packed.items()}))
+    schema = pa.schema([("doc_id", pa.int64()), ("one_text", pa.int64()), ("one_size", pa.int32()), ("home", pa.int32()), ("kind", pa.int32()), *((k, pa.binary()) for k in ("text", "size", "length", "value"))])
+    return pa.concat_tables([schema.empty_table(), *out], promote_options="default").select(schema.names)
+
+
+def _gathered(table: pa.Table) -> pa.Table:
+    """One row for each text with all its shared shingles."""
+    text, size, token = _distinct(*_unpacked(table)[SHARED])
+    first, _ = _runs(text)
     lists = pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(np.append(first, len(text)).astype(np.int64) * 8), pa.py_buffer(token)]).cast(pa.binary())
-    out.append(pa.table({"doc_id": pa.nulls(len(first), pa.int64()), "text": pa.array(text[first], pa.int64()), "size": pa.array(size[first], pa.int32()), "shared": lists}))
-    return pa.concat_tables(out)
+    return pa.table({"text": pa.array(text[first], pa.int64()), "size": pa.array(size[first], pa.int32()), "shared": lists})
 
 
 def _bitmap(tokens: np.ndarray) -> np.ndarray:
@@ -117,8 +141,8 @@ def _listed(percent: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens, heads, bitmaps, extra = [], [], [], []
-            for size, parts in zip(batch.column("size").to_pylist(), batch.column("parts").to_pylist()):
-                own = np.unique(np.frombuffer(b"".join(parts), np.uint64))
+            for size, shared in zip(batch.column("size").to_pylist(), batch.column("shared").to_pylist()):
+                own = np.sort(np.frombuffer(shared, np.uint64))
                 # Shingles that no other text holds come first in the common order; they need no list.
                 first = size - -(-percent * size // 100) + 1 - (size - len(own))
                 tokens.append(own.tobytes())
@@ -244,11 +268,13 @@ def similar_documents(docs: DataFrame, percent: int = 75, width: int = 5, id_col
     columns are not read; an empty table gives no rows. Shingles are compared by 64-bit hashes, sets by hash and size.
     """
     rows = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
-    packed = rows.mapInArrow(_deal(width, partitions(docs.sparkSession)), "bucket int, kind int, text binary, size binary, length binary, value binary")
-    found = stage_table(packed.groupBy("bucket").applyInArrow(_shared, "doc_id bigint, text bigint, size int, shared binary"))
-    parts = found.where("shared is not null").groupBy("text", "size").agg(F.collect_list("shared").alias("parts"))  # within one text
-    enough = F.aggregate("parts", F.lit(0), lambda n, p: n + F.octet_length(p)) / 8 * 100 >= percent * F.col("size")
-    sets = stage_table(parts.where(enough).mapInArrow(_listed(percent), "text bigint, size int, tokens binary, heads array<bigint>, bits binary, extra int"))
+    buckets = partitions(docs.sparkSession)
+    packed = rows.mapInArrow(_deal(width, buckets), "bucket int, kind int, text binary, size binary, length binary, value binary")
+    found = stage_table(packed.groupBy("bucket").applyInArrow(
+        lambda table: _shared(table, buckets), "doc_id bigint, one_text bigint, one_size int, home int, kind int, text binary, size binary, length binary, value binary"))
+    texts = found.where("home is not null").select("home", "kind", "text", "size", "length", "value").groupBy("home").applyInArrow(_gathered, "text bigint, size int, shared binary")
+    enough = F.octet_length("shared") / 8 * 100 >= percent * F.col("size")
+    sets = stage_table(texts.where(enough).mapInArrow(_listed(percent), "text bigint, size int, tokens binary, heads array<bigint>, bits binary, extra int"))
 
     tokens = sets.select("text", "size", "tokens", "bits", "extra")
     schema = "a bigint, b bigint"
@@ -268,7 +294,7 @@ def similar_documents(docs: DataFrame, percent: int = 75, width: int = 5, id_col
     late = rest.join(tokens.hint("merge"), "text").groupBy("token", "low", "high").applyInArrow(_link(percent), schema)
     joined = components(early.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(late))
 
-    ids = found.where("doc_id is not null").select("doc_id", "text", F.col("size").cast("bigint").alias("n_shingles"))
+    ids = found.where("doc_id is not null").select("doc_id", F.col("one_text").alias("text"), F.col("one_size").cast("bigint").alias("n_shingles"))
     ids = ids.join(joined.hint("merge"), F.col("text") == F.col("node"), "left").withColumn("part", F.coalesce("component", "text"))
     smallest = ids.where("n_shingles > 0").groupBy("part").agg(F.min("doc_id").alias("first_id"))
     return ids.join(smallest.hint("merge"), "part", "left").select(

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from tokenizers import Tokenizer
 
@@ -288,3 +289,17 @@ def test_empty_tables_give_no_rows(spark):
     path = work_folder(spark, "tokens")
     token_files.write_token_files(none, path, tokenizer_text(), 2)
     assert token_files.read_token_files(spark, path).count() == 0
+
+
+def test_shared_shingles_are_packed_by_bucket():
+    """200 made-up texts that share sentences: a bucket hands on one row for each bucket that gathers texts, not one for each text."""
+    texts = [" ".join(f"w{k % 20}x{j}" for j in range(30)) + f" own{k}" for k in range(200)]
+    batches = [pa.record_batch({"doc_id": pa.array(range(at, at + 50), pa.int64()), "text": texts[at : at + 50]}) for at in range(0, 200, 50)]
+    dealt = pa.Table.from_batches(shingle_join._deal(5, 4)(iter(batches)))
+    found = [shingle_join._shared(dealt.filter(pc.equal(dealt["bucket"], b)), 4) for b in range(4)]
+    packed = [t.filter(pc.is_valid(t["home"])) for t in found]
+    assert all(t.num_rows <= 4 for t in packed) and sum(t.num_rows for t in found) <= 200 + 16
+    packed = pa.concat_tables(packed)
+    gathered = [shingle_join._gathered(packed.filter(pc.equal(packed["home"], b))) for b in range(4)]
+    assert sum(t.num_rows for t in gathered) == 200
+    assert {len(s) // 8 for t in gathered for s in t["shared"].to_pylist()} == {26}
