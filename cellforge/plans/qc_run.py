@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellforge.functions.columns import CELL_KEY
 from cellforge.jobs.qc import QC_COLUMNS
 from cellforge.operators.qc import QcChain, QcThresholds
 from cellforge.plans.storage import StudyStore, fresh_work_dir
@@ -22,9 +21,9 @@ def qc_rejects(chain: QcChain) -> DataFrame:
 
 
 def qc_counts(chain: QcChain) -> DataFrame:
-    """The QC'd matrix (dataset_id, cell_id, ensembl_id, count) without zeros."""
+    """The QC'd matrix (dataset_id, cell_id, ensembl_id, count) without zeros, with its cells' part."""
     names = chain.cells.select("dataset_id", "sample_id", "cell_index", "cell_id")
-    return chain.kept_entries.where("count <> 0").join(names, CELL_KEY).select("dataset_id", "cell_id", "ensembl_id", "count")
+    return chain.of_cells(chain.kept_entries.where("count <> 0"), names).select("dataset_id", "part", "cell_id", "ensembl_id", "count")
 
 
 def run_qc(spark: SparkSession, base_dir: str, out_dir: str, thresholds: QcThresholds | None = None,
