@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellforge.operators import matrix as M
+from cellforge.operators.parts import PART_CELL, PART_GENE, Parts
 from cellforge.plans.storage import StudyStore
 from cellforge.sources.tables import RawTables
 
@@ -24,9 +25,8 @@ def ingest_status(t: RawTables, requested: list[str] | None = None) -> DataFrame
     req = requested_ids(spark, t.studies, requested)
     manifest = t.studies.select(F.trim("source_id").alias("source_id")).distinct().withColumn("in_manifest",
                                                                                               F.lit(True))
-    e = M.distinct_layer(t.entries, None)
-    per_study = e.groupBy("dataset_id").agg(
-        F.count_distinct("sample_id").alias("n_samples"), F.count("*").alias("n_entries"))
+    per_study = Parts(t.entries).distinct(t.entries).groupBy("dataset_id", "sample_id").agg(F.count("*").alias("n")).groupBy("dataset_id").agg(
+        F.count("sample_id").alias("n_samples"), F.sum("n").alias("n_entries"))
     cells = M.study_cells(t.entries, t.barcodes)
     n_cells = cells.groupBy("dataset_id").agg(F.count("*").alias("n_cells"))
     n_genes = M.feature_lines(t.features).groupBy("dataset_id").agg(F.count("*").alias("n_genes"))
@@ -69,12 +69,12 @@ def ingest_studies(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     status = status.persist()
     ok = status.where(F.col("status") == "ingested").select(F.col("source_id").alias("dataset_id"))
     entries = t.entries.join(F.broadcast(ok), "dataset_id", "left_semi")
+    parts = Parts(entries)
     counts = (
-        M.distinct_layer(entries, None)
-        .join(M.barcode_lines(t.barcodes), ["dataset_id", "sample_id", "cell_index"])
-        .join(M.feature_lines(t.features).select("dataset_id", "gene_index", "gene_name"),
-              ["dataset_id", "gene_index"])
-        .select("dataset_id", "sample_id", "layer", "gene_index", "cell_index", "value",
+        parts.distinct(entries)
+        .join(parts.cells(M.barcode_lines(t.barcodes)), PART_CELL)
+        .join(parts.genes(M.feature_lines(t.features).select("dataset_id", "gene_index", "gene_name")), PART_GENE)
+        .select("dataset_id", "part", "sample_id", "layer", "gene_index", "cell_index", "value",
                 F.concat("sample_id", F.lit("__"), "barcode").alias("cell_id"), "gene_name")
     )
     attached = M.attach_metadata(entries, t.barcodes, t.annotations)
