@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from cellforge.operators import doublets as D
 from cellforge.operators import matrix as M
 from cellforge.operators import parts as P
 from tables import barcodes, entry, features, write_tables
@@ -32,6 +33,28 @@ def test_labels_come_to_the_entries(spark, monkeypatch):
         (d, f"{d}{g}", g * c) for d in ("A", "B") for c in range(1, 41) for g in range(1, 6))
 
 
+def test_doublets_are_made_where_the_entries_are(spark):
+    """Entries of variable genes move to their doublets only; the doublets are those of entries that were not dealt out."""
+    t = tables(spark)
+    parts = P.Parts(t.entries, 40)
+    counts = parts.distinct(t.entries).withColumn("count", F.col("value").cast("bigint")).withColumn("scaled", F.col("value"))
+    cells = t.barcodes.select("dataset_id", "sample_id", F.col("line_no").alias("cell_index"))
+    positions = t.features.where("line_no > 2").select("dataset_id", F.col("line_no").alias("gene_index"), (F.col("line_no") - 3).alias("pos"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        made = D.simulate_doublets(cells, D.variable_entries(counts, positions, parts), parts=parts)
+        packed = D.pack_scaled(made.withColumn("scaled", F.col("count").cast("double")), positions, ["doublet"])
+        plan = packed._jdf.queryExecution().executedPlan().toString()
+        rows = packed.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "gene_index" in line]
+    plain = D.simulate_doublets(cells, counts.drop("part"))
+    expected = D.pack_scaled(plain.withColumn("scaled", F.col("count").cast("double")), positions, ["doublet"]).collect()
+    assert len(rows) == 160 and sorted(rows) == sorted(expected)
+
+
 def test_tasks_follow_the_entries(spark):
     t = tables(spark)
     parts = P.Parts(t.entries, 20)
