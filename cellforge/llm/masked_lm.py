@@ -66,12 +66,17 @@ class WindowNetwork:
         """Of each target class, given the classes around it."""
         hidden, group = self.hidden(context), target // IN_GROUP
         out = _log_softmax(hidden @ self.group)[np.arange(len(target)), group]
-        order = np.argsort(group, kind="stable")
-        for g, rows in zip(range(GROUPS), np.split(order, np.searchsorted(group[order], np.arange(1, GROUPS)))):
-            if len(rows):
-                out[rows] += _log_softmax(hidden[rows] @ self.member[g])[np.arange(len(rows)), target[rows] % IN_GROUP]
+        order, found = _by_group(group)
+        out[order] += _log_softmax(self._members(hidden[order], found))[np.arange(len(target)), target[order] % IN_GROUP]
         return out
 
+    def _members(self, hidden: np.ndarray, found: list[tuple[int, slice]]) -> np.ndarray:
+        """Scores of the places in each row's own group; rows come group by group."""
+        scores = np.empty((len(hidden), IN_GROUP), np.float32)
+        for g, rows in found:
+            np.matmul(hidden[rows], self.member[g], out=scores[rows])
+        return scores
+
     def learn(self, context: np.ndarray, target: np.ndarray, memory: list[np.ndarray], rate: float) -> None:
         """One Adagrad step; ``memory`` holds the summed squares of earlier slopes."""
         hidden, group = self.hidden(context), target // IN_GROUP
@@ -79,13 +84,15 @@ class WindowNetwork:
         error[np.arange(len(target)), group] -= 1
         back = error @ self.group.T
         slopes = [np.zeros_like(self.embed), hidden.T @ error, np.zeros_like(self.member)]
-        order = np.argsort(group, kind="stable")
-        for g, rows in zip(range(GROUPS), np.split(order, np.searchsorted(group[order], np.arange(1, GROUPS)))):
-            if len(rows):
-                miss = np.exp(_log_softmax(hidden[rows] @ self.member[g]))
-                miss[np.arange(len(rows)), target[rows] % IN_GROUP] -= 1
-                slopes[2][g] = hidden[rows].T @ miss
-                back[rows] += miss @ self.member[g].T
+        order, found = _by_group(group)
+        grouped = hidden[order]
+        miss = np.exp(_log_softmax(self._members(grouped, found)))
+        miss[np.arange(len(target)), target[order] % IN_GROUP] -= 1
+        more = np.empty_like(grouped)
+        for g, rows in found:
+            np.matmul(grouped[rows].T, miss[rows], out=slopes[2][g])
+            np.matmul(miss[rows], self.member[g].T, out=more[rows])
+        back[order] += more
         back = back[:, :-1] * (1 - hidden[:, :-1] ** 2)
         for k, classes in enumerate(context):
             order = np.argsort(classes, kind="stable")
@@ -97,6 +104,13 @@ class WindowNetwork:
             part -= rate * slope / (np.sqrt(seen) + 1e-6)
 
 
+def _by_group(group: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """The order that puts rows of a group side by side, and where each group's rows then are."""
+    order = np.argsort(group.astype(np.uint8), kind="stable")
+    ends = np.cumsum(np.bincount(group, minlength=GROUPS)).tolist()
+    return order, [(g, slice(start, end)) for g, (start, end) in enumerate(zip([0, *ends], ends)) if end > start]
+
+
 def _log_softmax(scores: np.ndarray) -> np.ndarray:
     scores = scores - scores.max(1, keepdims=True)
     return scores - np.log(np.exp(scores).sum(1, keepdims=True))

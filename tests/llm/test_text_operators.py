@@ -303,3 +303,14 @@ def test_shared_shingles_are_packed_by_bucket():
     gathered = [shingle_join._gathered(packed.filter(pc.equal(packed["home"], b))) for b in range(4)]
     assert sum(t.num_rows for t in gathered) == 200
     assert {len(s) // 8 for t in gathered for s in t["shared"].to_pylist()} == {26}
+
+
+def test_class_probabilities_follow_each_group():
+    """The classes around a word share out a probability of 1, and each class has its own group's weights."""
+    network, classes = masked_lm.WindowNetwork.new(), np.arange(masked_lm.CLASSES)[::-1]
+    context = np.tile(np.array([[3], [5], [7], [masked_lm.CLASSES]]), (1, len(classes)))
+    assert np.isclose(np.exp(network.log_probability(context, classes)).sum(), 1, atol=1e-4)
+    hidden = network.hidden(context)
+    order, found = masked_lm._by_group(classes // masked_lm.IN_GROUP)
+    expected = np.stack([hidden[row] @ network.member[classes[row] // masked_lm.IN_GROUP] for row in order])
+    assert np.allclose(network._members(hidden[order], found), expected, atol=1e-5)
